@@ -174,49 +174,40 @@ class WarehouseRun:
 
     def run(
         self,
-        layers: Iterable[str] = ("bronze", "silver", "gold"),
+        targets: Iterable[tuple[str, str]] | None = None,
         resume: bool = False,
-        only: Iterable[tuple[str, str]] | None = None,
-        force: Iterable[tuple[str, str]] = (),
     ) -> DataFrame:
-        """Write the tables of ``layers`` (or just ``only`` and what they need).
+        """Write ``targets`` (default: every table) and whatever they need.
 
-        Without ``resume`` every selected table is rewritten. With ``resume``
-        a table is kept when its last write finished with the expected
-        fingerprint and nothing it reads was rewritten in this run. Tables in
-        ``force`` are always rewritten. Returns (layer, table_name, row_count).
+        Without ``resume`` every target is rewritten; with ``resume`` a target
+        is kept when its last write finished with the expected fingerprint.
+        Tables the targets read are kept when current and rewritten when
+        stale, and anything reading a rewritten table is rewritten too.
+        Returns (layer, table_name, row_count) of the targets.
         """
-        layers = tuple(layers)
         wh = self.warehouse
         wh.create_namespaces(("bronze", "silver", "gold"))
-        selected = [k for k in self.steps if k[0] in layers]
-        if only is not None:
-            wanted = set(only)
-            needed: set[tuple[str, str]] = set()
-            stack = list(wanted)
-            while stack:
-                key = stack.pop()
-                if key in needed or key[0] == "raw":
-                    continue
-                needed.add(key)
-                stack.extend(self.steps[key].inputs)
-            selected = [k for k in self.steps if k in needed]
-            force = set(force) | (wanted if not resume else set())
-        force = set(force)
-        state = wh.state() if (resume or only is not None) else {}
+        targets = list(self.steps) if targets is None else list(targets)
+        needed: set[tuple[str, str]] = set()
+        stack = list(targets)
+        while stack:
+            key = stack.pop()
+            if key in needed or key[0] == "raw":
+                continue
+            needed.add(key)
+            stack.extend(self.steps[key].inputs)
+        force = set() if resume else set(targets)
+        state = wh.state()
         rewritten: set[tuple[str, str]] = set()
         for layer in ("bronze", "silver", "gold"):
             todo = []
-            for key in selected:
-                if key[0] != layer:
+            for key, step in self.steps.items():
+                if key[0] != layer or key not in needed:
                     continue
-                step = self.steps[key]
-                fp = self.fingerprint(*key)
                 stale = (
                     key in force
                     or any(i in rewritten for i in step.inputs)
-                    or state.get(key) != ("done", fp)
-                    or not (resume or only is not None)
+                    or state.get(key) != ("done", self.fingerprint(*key))
                 )
                 if stale:
                     todo.append(key)
@@ -227,8 +218,11 @@ class WarehouseRun:
                 wh.write_rows(self.frame(*key), key[0], key[1], "overwrite")
                 rewritten.add(key)
             wh.log(todo, "done", {k: self.fingerprint(*k) for k in todo})
-        report = [k for k in self.steps if k[0] in layers] if only is None else list(only)
-        return self.row_counts(report)
+        return self.row_counts(targets)
+
+    def table(self, layer: str, name: str) -> DataFrame:
+        """A stored table of this warehouse."""
+        return self.warehouse.table(layer, name)
 
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:
         """(layer, table_name, row_count) of stored tables, counted by Spark."""
@@ -262,8 +256,8 @@ def resume_refresh(sources: Sources, warehouse: Warehouse, params: RunParams) ->
     return WarehouseRun(sources, warehouse, params).run(resume=True)
 
 
-def ensure_gold(sources: Sources, warehouse: Warehouse, params: RunParams) -> WarehouseRun:
-    """Bring the warehouse up to date (resuming) and return the run for table access."""
+def ensure_current(sources: Sources, warehouse: Warehouse, params: RunParams) -> WarehouseRun:
+    """Bring every table up to date (resuming) and return the run for table access."""
     run = WarehouseRun(sources, warehouse, params)
     run.run(resume=True)
     return run
