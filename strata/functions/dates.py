@@ -25,11 +25,17 @@ def parse_int_date(c: ColumnLike) -> Column:
     NULL when the value is NULL, not positive, not exactly eight digits, or not
     a real calendar date. No range bounds are applied.
     """
-    n = _col(c)
-    text = n.cast("string")
+    n = _col(c).cast("int")
+    # Eight digits and positive means 10000000..99999999; split arithmetically
+    # (no string round trip) and let the null-on-invalid constructor reject
+    # impossible calendar dates such as day 32 or 30 February.
+    year = (n / 10000).cast("int")
+    month = F.pmod((n / 100).cast("int"), F.lit(100))
+    day = F.pmod(n, F.lit(100))
+    zero = F.lit(0)
     return F.when(
-        (n > 0) & (F.length(text) == 8),
-        F.try_to_date(text, "yyyyMMdd"),
+        (n >= 10000000) & (n <= 99999999),
+        F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date"),
     )
 
 

@@ -42,6 +42,20 @@ def round_half_away_div(num: ColumnLike, den: ColumnLike, scale: int = 0) -> Col
     return (guarded / F.lit(10**scale).cast(_WIDE)).cast(f"decimal(38,{scale})")
 
 
+def round_half_away_div_int(num: ColumnLike, den: ColumnLike) -> Column:
+    """``round_half_away_div`` for 32-bit integer operands, in double arithmetic.
+
+    With |num|, |den| < 2^31 every intermediate stays below 2^52, where double
+    division followed by ``floor`` is exact, so this row-level variant avoids
+    decimal arithmetic. NULL when either is NULL or ``den`` is 0.
+    """
+    n = _col(num).cast("double")
+    d = _col(den).cast("double")
+    magnitude = F.floor((F.abs(n) * 2 + F.abs(d)) / (F.abs(d) * 2))
+    signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
+    return F.when(d != 0, signed).cast("bigint")
+
+
 def repaired_sales(sales: ColumnLike, quantity: ColumnLike, price: ColumnLike) -> Column:
     """Line amount: quantity x |price| when the raw amount is missing, not positive or
     inconsistent; otherwise the raw amount. A NULL price keeps a positive amount."""
@@ -54,7 +68,7 @@ def repaired_price(sales: ColumnLike, quantity: ColumnLike, price: ColumnLike) -
     """Unit price: raw amount / quantity (rounded half away from zero) when the raw
     price is missing or not positive; otherwise the raw price. Reads raw values only."""
     p = _col(price).cast("bigint")
-    derived = round_half_away_div(_col(sales), _col(quantity))
+    derived = round_half_away_div_int(_col(sales).cast("int"), _col(quantity).cast("int"))
     return F.when(p.isNull() | (p <= 0), derived).otherwise(p)
 
 

@@ -44,26 +44,24 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
-CUSTOMER_KEY_ORDER = [
-    F.asc_nulls_first(c)
-    for c in (
-        "customer_id",
-        "customer_number",
-        "first_name",
-        "last_name",
-        "country",
-        "material_status",
-        "gender",
-        "birthdate",
-        "create_date",
-    )
-]
+# Columns whose ascending order (NULL first) numbers the customer dimension.
+CUSTOMER_KEY_COLUMNS = (
+    "customer_id",
+    "customer_number",
+    "first_name",
+    "last_name",
+    "country",
+    "material_status",
+    "gender",
+    "birthdate",
+    "create_date",
+)
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension keyed 1..N in ascending customer id (other columns break ties)."""
     rows = customer_rows(customers, demographics, locations)
-    return dense_keys(rows, CUSTOMER_KEY_ORDER, "customer_key")
+    return dense_keys(rows, [F.asc_nulls_first(c) for c in CUSTOMER_KEY_COLUMNS], "customer_key")
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -87,27 +85,25 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-PRODUCT_KEY_ORDER = [
-    F.asc_nulls_first(c)
-    for c in (
-        "start_date",
-        "product_number",
-        "product_id",
-        "product_name",
-        "category_id",
-        "category",
-        "subcategory",
-        "maintenance",
-        "cost",
-        "product_line",
-    )
-]
+# Columns whose ascending order (NULL first) numbers the product dimension.
+PRODUCT_KEY_COLUMNS = (
+    "start_date",
+    "product_number",
+    "product_id",
+    "product_name",
+    "category_id",
+    "category",
+    "subcategory",
+    "maintenance",
+    "cost",
+    "product_line",
+)
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension keyed 1..N by start date, then product number (others break ties)."""
     rows = product_rows(products, categories)
-    return dense_keys(rows, PRODUCT_KEY_ORDER, "product_key")
+    return dense_keys(rows, [F.asc_nulls_first(c) for c in PRODUCT_KEY_COLUMNS], "product_key")
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -37,16 +37,16 @@ def load_stamp(loaded_at: dt.datetime) -> F.Column:
     return F.lit(loaded_at).cast("timestamp_ntz").alias("dwh_create_date")
 
 
-# Order that picks the surviving record of a customer id: newest create date
-# (unknown dates lose), then the remaining columns ascending, NULL first.
-CUSTOMER_RECORD_ORDER = [
-    F.desc_nulls_last("cst_create_date"),
-    F.asc_nulls_first("cst_key"),
-    F.asc_nulls_first("cst_firstname"),
-    F.asc_nulls_first("cst_lastname"),
-    F.asc_nulls_first("cst_material_status"),
-    F.asc_nulls_first("cst_gndr"),
-]
+def customer_record_order() -> list[F.Column]:
+    """Order that picks the surviving record of a customer id: newest create date
+    (unknown dates lose), then the remaining columns ascending, NULL first."""
+    return [
+        F.desc_nulls_last("cst_create_date"),
+        *[
+            F.asc_nulls_first(c)
+            for c in ("cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr")
+        ],
+    ]
 
 
 def cleanse_customer_columns(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -65,7 +65,7 @@ def cleanse_customer_columns(df: DataFrame, loaded_at: dt.datetime) -> DataFrame
 
 def silver_customers(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Newest record per customer id, trimmed names, decoded status and gender."""
-    latest = latest_per_key(bronze, "cst_id", CUSTOMER_RECORD_ORDER)
+    latest = latest_per_key(bronze, "cst_id", customer_record_order())
     return cleanse_customer_columns(latest, loaded_at)
 
 
