@@ -562,6 +562,56 @@ FROM fact_sales WHERE customer_key IS NULL OR product_key IS NULL"""
 )
 
 
+WAREHOUSE_FULL_REFRESH = _with(
+    """SELECT 'bronze' AS layer, 'crm_cust_info' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM b_cust
+UNION ALL SELECT 'bronze', 'crm_prd_info', count(*) FROM b_prd
+UNION ALL SELECT 'bronze', 'crm_sales_details', count(*) FROM b_sales
+UNION ALL SELECT 'bronze', 'erp_px_cat_g1v2', count(*) FROM b_cat
+UNION ALL SELECT 'bronze', 'erp_loc_a101', count(*) FROM b_loc
+UNION ALL SELECT 'bronze', 'erp_cust_az12', count(*) FROM b_demo
+UNION ALL SELECT 'silver', 'crm_cust_info', count(*) FROM s_cust
+UNION ALL SELECT 'silver', 'crm_prd_info', count(*) FROM s_prd
+UNION ALL SELECT 'silver', 'crm_sales_details', count(*) FROM s_sales
+UNION ALL SELECT 'silver', 'erp_px_cat_g1v2', count(*) FROM s_cat
+UNION ALL SELECT 'silver', 'erp_loc_a101', count(*) FROM s_loc
+UNION ALL SELECT 'silver', 'erp_cust_az12', count(*) FROM s_demo
+UNION ALL SELECT 'gold', 'dim_customers', count(*) FROM dim_customers
+UNION ALL SELECT 'gold', 'dim_products', count(*) FROM dim_products
+UNION ALL SELECT 'gold', 'fact_sales', count(*) FROM fact_sales
+UNION ALL SELECT 'gold', 'report_customers', count(DISTINCT customer_key) + max(CASE WHEN customer_key IS NULL THEN 1 ELSE 0 END)
+  FROM dated
+UNION ALL SELECT 'gold', 'report_products', count(DISTINCT product_key) + max(CASE WHEN product_key IS NULL THEN 1 ELSE 0 END)
+  FROM dated"""
+)
+
+
+def _row_text(table: str, columns: list[str]) -> str:
+    text = [f"COALESCE(CAST({c} AS VARCHAR), '')" for c in columns]
+    ok = " AND ".join(f"NOT regexp_matches({t}, '[,\r\n]')" for t in text)
+    return f"SELECT '{table}' AS table_name, concat_ws(chr(31), {', '.join(text)}) AS row_text FROM {table} WHERE {ok}"
+
+
+SOURCE_CSV_ROUNDTRIP = "WITH " + STAR_CTES + "\n" + "\nUNION ALL ".join(
+    _row_text(t, cols)
+    for t, cols in {
+        "crm_cust_info": ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr",
+                          "cst_create_date"],
+        "crm_prd_info": ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"],
+        "crm_sales_details": ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
+                              "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"],
+        "erp_cust_az12": ["cid", "bdate", "gen"],
+        "erp_loc_a101": ["cid", "cntry"],
+        "erp_px_cat_g1v2": ["id", "cat", "subcat", "maintenance"],
+    }.items()
+)
+
+# Streamed and resumed loads end in the same rows as their batch counterparts.
+SALES_STREAM_TO_SILVER = SILVER_SALES
+CUSTOMERS_STREAM_UPSERT = SILVER_CUSTOMERS
+MONTHLY_SALES_TREND_STREAM = MONTHLY_SALES_TREND
+WAREHOUSE_RESTART = WAREHOUSE_FULL_REFRESH
+
+
 def queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
