@@ -62,13 +62,13 @@ def warehouse_run(spark: SparkSession, source_dir: str) -> WarehouseRun:
 def current(spark: SparkSession, source_dir: str) -> WarehouseRun:
     """The warehouse run, with every table brought up to date first."""
     run = warehouse_run(spark, source_dir)
-    run.run(resume=True)
+    run.run(resume=True, report=False)
     return run
 
 
 def _publish(spark: SparkSession, source_dir: str, layer: str, name: str) -> DataFrame:
     run = warehouse_run(spark, source_dir)
-    run.run([(layer, name)])
+    run.run([(layer, name)], report=False)
     return run.table(layer, name)
 
 
@@ -159,7 +159,7 @@ _STAR = [("gold", "dim_customers"), ("gold", "dim_products"), ("gold", "fact_sal
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the fact rebuilt together with both dimensions."""
     run = warehouse_run(spark, source_dir)
-    run.run(_STAR)
+    run.run(_STAR, report=False)
     return run.table("gold", "fact_sales")
 
 

@@ -149,18 +149,6 @@ class WarehouseRun:
             self._fingerprints[key] = hashlib.sha1(payload.encode()).hexdigest()
         return self._fingerprints[key]
 
-    def downstream(self, tables: Iterable[tuple[str, str]]) -> set[tuple[str, str]]:
-        """The given tables and every table that reads them, directly or not."""
-        out = set(tables)
-        changed = True
-        while changed:
-            changed = False
-            for key, step in self.steps.items():
-                if key not in out and any(i in out for i in step.inputs):
-                    out.add(key)
-                    changed = True
-        return out
-
     # -- building ----------------------------------------------------------------
     def input_frame(self, layer: str, name: str) -> DataFrame:
         if layer == "raw":
@@ -176,14 +164,16 @@ class WarehouseRun:
         self,
         targets: Iterable[tuple[str, str]] | None = None,
         resume: bool = False,
-    ) -> DataFrame:
+        report: bool = True,
+    ) -> DataFrame | None:
         """Write ``targets`` (default: every table) and whatever they need.
 
         Without ``resume`` every target is rewritten; with ``resume`` a target
         is kept when its last write finished with the expected fingerprint.
         Tables the targets read are kept when current and rewritten when
         stale, and anything reading a rewritten table is rewritten too.
-        Returns (layer, table_name, row_count) of the targets.
+        Returns (layer, table_name, row_count) of the targets, or None
+        without ``report``.
         """
         wh = self.warehouse
         wh.create_namespaces(("bronze", "silver", "gold"))
@@ -218,7 +208,7 @@ class WarehouseRun:
                 wh.write_rows(self.frame(*key), key[0], key[1], "overwrite")
                 rewritten.add(key)
             wh.log(todo, "done", {k: self.fingerprint(*k) for k in todo})
-        return self.row_counts(targets)
+        return self.row_counts(targets) if report else None
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A stored table of this warehouse."""
@@ -259,5 +249,5 @@ def resume_refresh(sources: Sources, warehouse: Warehouse, params: RunParams) ->
 def ensure_current(sources: Sources, warehouse: Warehouse, params: RunParams) -> WarehouseRun:
     """Bring every table up to date (resuming) and return the run for table access."""
     run = WarehouseRun(sources, warehouse, params)
-    run.run(resume=True)
+    run.run(resume=True, report=False)
     return run

@@ -46,6 +46,16 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _published(warehouse: Warehouse, layer: str, name: str, ddl: str) -> DataFrame:
+    """The target table; an empty one when no batch has arrived yet."""
+    try:
+        return warehouse.table(layer, name)
+    except AnalysisException:
+        spark = warehouse.spark
+        warehouse.write_rows(spark.createDataFrame([], ddl), layer, name, "overwrite")
+        return warehouse.table(layer, name)
+
+
 def stream_sales_to_silver(
     spark: SparkSession,
     raw_stream: DataFrame,
@@ -77,7 +87,7 @@ def stream_sales_to_silver(
         warehouse.log([(layer, name)], "batch", {(layer, name): marker})
 
     _run(raw_stream.writeStream.foreachBatch(process), f"{folder}/checkpoint")
-    return warehouse.table(layer, name)
+    return _published(warehouse, layer, name, schemas.SILVER["crm_sales_details"])
 
 
 def _last_version(warehouse: Warehouse, folder: str) -> int | None:
@@ -143,4 +153,4 @@ def stream_customers_upsert(
         warehouse.log([(layer, name)], "batch", {(layer, name): marker})
 
     _run(raw_stream.writeStream.foreachBatch(process), f"{folder}/checkpoint")
-    return warehouse.table(layer, name)
+    return _published(warehouse, layer, name, schemas.SILVER["crm_cust_info"])
