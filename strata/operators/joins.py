@@ -16,9 +16,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Lookups up to this many rows are broadcast to every task.
+# Lookups are broadcast to every task only within both budgets.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+_FIXED_WIDTH = {
+    T.BooleanType: 1,
+    T.ByteType: 1,
+    T.ShortType: 2,
+    T.IntegerType: 4,
+    T.DateType: 4,
+    T.FloatType: 4,
+    T.LongType: 8,
+    T.DoubleType: 8,
+    T.TimestampType: 8,
+    T.TimestampNTZType: 8,
+    T.DecimalType: 16,
+}
+
+
+def estimated_row_bytes(df: DataFrame, text_bytes: int = 32) -> int:
+    """Rough in-memory width of one row: fixed-width types by size, text and others by ``text_bytes``."""
+    return sum(_FIXED_WIDTH.get(type(f.dataType), text_bytes) + 8 for f in df.schema.fields)
+
+
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Count the rows and check them against both broadcast budgets."""
+    rows = df.count()
+    return rows <= max_rows and rows * estimated_row_bytes(df) <= max_bytes
 
 
 def _null_columns(right: DataFrame) -> list:
@@ -31,6 +58,7 @@ def left_join_lookup(
     left_key: str,
     right_key: str,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = 0.01,
     sample_fraction: float = 0.01,
     seed: int = 17,
@@ -44,7 +72,7 @@ def left_join_lookup(
     if overlap:
         raise ValueError(f"column names present on both sides: {sorted(overlap)}")
     cond = F.col(left_key) == F.col(right_key)
-    if right.count() <= broadcast_rows:
+    if fits_broadcast(right, broadcast_rows, broadcast_bytes):
         return left.join(F.broadcast(right), cond, "left")
 
     out_cols = left.columns + right.columns
@@ -73,7 +101,7 @@ def left_join_lookup(
     is_hot = F.col(left_key).isin(hot_keys)
     hot_right = right.filter(F.col(right_key).isin(hot_keys))
     hot_left = keyed.filter(is_hot)
-    if hot_right.count() <= broadcast_rows:
+    if fits_broadcast(hot_right, broadcast_rows, broadcast_bytes):
         hot = hot_left.join(F.broadcast(hot_right), cond, "left")
     else:
         hot = hot_left.join(hot_right, cond, "left")

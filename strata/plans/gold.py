@@ -106,6 +106,9 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return dense_keys(rows, [F.asc_nulls_first(c) for c in PRODUCT_KEY_COLUMNS], "product_key")
 
 
+SAMPLE_KEYS = 2_000_000
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with surrogate keys in place of product number and customer id.
 
@@ -115,8 +118,10 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """
     prod_keys = products.select(F.col("product_number").alias("_product_number"), "product_key")
     cust_keys = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
-    with_product = left_join_lookup(sales, prod_keys, "sls_prd_key", "_product_number")
-    with_both = left_join_lookup(with_product, cust_keys, "sls_cust_id", "_customer_id")
+    # Hot-key detection looks at about SAMPLE_KEYS sampled lines, whatever the size.
+    fraction = min(1.0, SAMPLE_KEYS / max(sales.count(), 1))
+    with_product = left_join_lookup(sales, prod_keys, "sls_prd_key", "_product_number", sample_fraction=fraction)
+    with_both = left_join_lookup(with_product, cust_keys, "sls_cust_id", "_customer_id", sample_fraction=fraction)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
