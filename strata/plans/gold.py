@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import dense_keys, left_join_lookup
+from strata.operators.joins import DEFAULT_BROADCAST_ROWS
 
 
 def prefer_source(master: F.Column, fallback: F.Column, unknown: str = "n/a") -> F.Column:
@@ -109,7 +110,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 SAMPLE_KEYS = 2_000_000
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """Sales lines with surrogate keys in place of product number and customer id.
 
     Lookups are broadcast when their checked size allows; otherwise NULL and
@@ -120,8 +126,12 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     cust_keys = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
     # Hot-key detection looks at about SAMPLE_KEYS sampled lines, whatever the size.
     fraction = min(1.0, SAMPLE_KEYS / max(sales.count(), 1))
-    with_product = left_join_lookup(sales, prod_keys, "sls_prd_key", "_product_number", sample_fraction=fraction)
-    with_both = left_join_lookup(with_product, cust_keys, "sls_cust_id", "_customer_id", sample_fraction=fraction)
+    with_product = left_join_lookup(
+        sales, prod_keys, "sls_prd_key", "_product_number", broadcast_rows, sample_fraction=fraction
+    )
+    with_both = left_join_lookup(
+        with_product, cust_keys, "sls_cust_id", "_customer_id", broadcast_rows, sample_fraction=fraction
+    )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

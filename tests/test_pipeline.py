@@ -94,3 +94,18 @@ def test_csv_reader_keeps_padding_and_reads_unterminated_last_line(spark, scratc
         fh.write(b"ID,CAT,SUBCAT,MAINTENANCE\r\nAC_BR, Accessories ,Bike Racks,Yes\r\nCO_PD,Components,,No")
     rows = read_csv_extract(spark, path, "erp_px_cat_g1v2").collect()
     assert [tuple(r) for r in rows] == [("AC_BR", " Accessories ", "Bike Racks", "Yes"), ("CO_PD", "Components", None, "No")]
+
+
+def test_fact_build_without_broadcast_matches(spark, scratch, data_root):
+    # Forcing the shuffle path (NULL keys routed around the join, hot product split off)
+    # must give the same fact as the broadcast path.
+    from strata.plans import gold
+
+    run = WarehouseRun(Sources.parquet_dir(spark, f"{data_root}/sf0.01"), Warehouse(spark, f"{scratch}/skew"), PARAMS)
+    run.run([("gold", "dim_customers"), ("gold", "dim_products"), ("silver", "crm_sales_details")])
+    sales = run.table("silver", "crm_sales_details")
+    prod, cust = run.table("gold", "dim_products"), run.table("gold", "dim_customers")
+    broadcast = gold.fact_sales(sales, prod, cust)
+    shuffled = gold.fact_sales(sales, prod, cust, broadcast_rows=0)
+    assert "BroadcastHashJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert bag(shuffled.collect()) == bag(broadcast.collect())
