@@ -55,6 +55,19 @@ class RunParams:
         return RunParams(as_of=stamp.date(), loaded_at=stamp)
 
 
+def spread_over_cores(raw: DataFrame) -> DataFrame:
+    """Give a raw extract at least one partition per core.
+
+    A small extract may be a single file with one or two row groups, which
+    would keep every layer built from it at one or two tasks. Large extracts
+    already have more splits than cores and pass unchanged (no shuffle).
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 @dataclass(frozen=True)
 class Step:
     layer: str
@@ -152,7 +165,7 @@ class WarehouseRun:
     # -- building ----------------------------------------------------------------
     def input_frame(self, layer: str, name: str) -> DataFrame:
         if layer == "raw":
-            return self.sources.read(name)
+            return spread_over_cores(self.sources.read(name))
         return self.warehouse.table(layer, name)
 
     def frame(self, layer: str, name: str) -> DataFrame:
