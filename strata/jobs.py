@@ -474,3 +474,17 @@ def dq_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         }
     )
 
+
+
+# -- product history, cohorts and fulfilment ---------------------------------------------
+def product_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = current(spark, source_dir)
+    return analytics.product_version_sales(run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info"))
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohorts(_fact(current(spark, source_dir)))
+
+
+def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_fulfilment_times(current(spark, source_dir).table("silver", "crm_sales_details"))

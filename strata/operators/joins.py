@@ -62,16 +62,21 @@ def left_join_lookup(
     hot_share: float = 0.01,
     sample_fraction: float = 0.01,
     seed: int = 17,
+    extra: F.Column | None = None,
 ) -> DataFrame:
-    """``left LEFT JOIN right ON left[left_key] = right[right_key]``.
+    """``left LEFT JOIN right ON left[left_key] = right[right_key] [AND extra]``.
 
     Output columns: all of ``left`` then all of ``right``; their names must
     not overlap. Repeated right keys multiply left rows, as an SQL join does.
+    ``extra`` narrows the match further (for example a validity range); a
+    left row whose candidates all fail it is kept with NULLs.
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
         raise ValueError(f"column names present on both sides: {sorted(overlap)}")
     cond = F.col(left_key) == F.col(right_key)
+    if extra is not None:
+        cond = cond & extra
     if fits_broadcast(right, broadcast_rows, broadcast_bytes):
         return left.join(F.broadcast(right), cond, "left")
 

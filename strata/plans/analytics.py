@@ -20,6 +20,7 @@ from strata.functions import (
     whole_months,
 )
 from strata.operators import left_join_lookup
+from strata.operators.joins import DEFAULT_BROADCAST_ROWS
 
 # Relative standard deviation of the approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.01
@@ -247,3 +248,95 @@ def approx_product_reach(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
         F.approx_count_distinct("customer_key", rsd).cast("bigint").alias("approx_customers"),
         F.approx_count_distinct("order_number", rsd).cast("bigint").alias("approx_orders"),
     )
+
+
+def product_version_sales(
+    sales: DataFrame, products: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Dated sales lines attributed to the product version valid on their order date.
+
+    A version of a product number is valid from its start date through its
+    end date (open when NULL). The lookup is an equi-join on the product
+    number narrowed by the validity range, so each line meets only the few
+    versions of its own product; lines matching no version form one NULL group.
+    """
+    dated = sales.filter(F.col("sls_order_dt").isNotNull()).select(
+        "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"
+    )
+    versions = products.select(
+        F.col("prd_key").alias("_v_number"),
+        F.col("prd_id").alias("_v_id"),
+        F.col("prd_start_dt").alias("_v_start"),
+        F.col("prd_end_dt").alias("_v_end"),
+    )
+    valid = (F.col("_v_start") <= F.col("sls_order_dt")) & (
+        F.col("_v_end").isNull() | (F.col("sls_order_dt") <= F.col("_v_end"))
+    )
+    joined = left_join_lookup(dated, versions, "sls_prd_key", "_v_number", broadcast_rows, extra=valid)
+    return joined.groupBy(
+        F.col("_v_number").alias("product_number"),
+        F.col("_v_id").alias("prd_id"),
+        F.col("_v_start").alias("version_start"),
+        F.col("_v_end").alias("version_end"),
+    ).agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("sls_sales").cast("bigint").alias("total_sales"),
+        F.sum("sls_quantity").cast("bigint").alias("total_quantity"),
+    )
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated order, and how many of each
+    cohort order again 0, 1, 2, ... months later.
+
+    Each customer contributes one row per active month (at most one per
+    calendar month, so no customer is ever a large group); the cohort month is
+    a window minimum over those rows.
+    """
+    month_index = F.year("order_date") * 12 + F.month("order_date") - 1
+    active = (
+        fact.filter(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+        .select("customer_key", month_index.cast("int").alias("_month"))
+        .distinct()
+    )
+    with_first = active.withColumn("_first", F.min("_month").over(Window.partitionBy("customer_key")))
+    counts = with_first.groupBy(
+        F.col("_first"), (F.col("_month") - F.col("_first")).alias("months_since_first")
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    cohort = Window.partitionBy("_first")
+    size = F.sum(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(cohort)
+    first_day = F.make_date(
+        F.floor(F.col("_first") / 12).cast("int"), (F.pmod(F.col("_first"), F.lit(12)) + 1).cast("int"), F.lit(1)
+    )
+    return (
+        counts.withColumn("cohort_size", size)
+        .select(
+            month_label(first_day).alias("cohort_month"),
+            F.col("months_since_first").cast("int").alias("months_since_first"),
+            F.col("active_customers").cast("bigint").alias("active_customers"),
+            F.col("cohort_size").cast("bigint").alias("cohort_size"),
+            round_half_away_div("active_customers", "cohort_size", 4).cast("decimal(24,4)").alias("retention_rate"),
+        )
+        .orderBy("cohort_month", "months_since_first")
+    )
+
+
+def order_fulfilment_times(sales: DataFrame) -> DataFrame:
+    """Per order month: lines, mean and longest days from order to shipping, lines
+    shipped after their due date and lines shipped before they were ordered."""
+    dated = sales.filter(F.col("sls_order_dt").isNotNull())
+    days = F.datediff("sls_ship_dt", "sls_order_dt")
+    return (
+        dated.groupBy(
+            F.year("sls_order_dt").cast("int").alias("order_year"),
+            F.month("sls_order_dt").cast("int").alias("order_month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("order_lines"),
+            round_half_away_div(F.sum(days), F.count(days), 2).cast("decimal(24,2)").alias("avg_days_to_ship"),
+            F.max(days).alias("max_days_to_ship"),
+            F.count(F.when(F.col("sls_ship_dt") > F.col("sls_due_dt"), 1)).alias("late_lines"),
+            F.count(F.when(F.col("sls_ship_dt") < F.col("sls_order_dt"), 1)).alias("shipped_before_order"),
+        )
+        .orderBy("order_year", "order_month")
+    )

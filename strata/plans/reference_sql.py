@@ -612,6 +612,46 @@ MONTHLY_SALES_TREND_STREAM = MONTHLY_SALES_TREND
 WAREHOUSE_RESTART = WAREHOUSE_FULL_REFRESH
 
 
+PRODUCT_VERSION_SALES = _with(
+    """SELECT v.prd_key AS product_number, v.prd_id, v.prd_start_dt AS version_start, v.prd_end_dt AS version_end,
+       CAST(count(*) AS BIGINT) AS order_lines, CAST(sum(s.sls_sales) AS BIGINT) AS total_sales,
+       CAST(sum(s.sls_quantity) AS BIGINT) AS total_quantity
+FROM s_sales s LEFT JOIN s_prd v
+  ON s.sls_prd_key = v.prd_key AND v.prd_start_dt <= s.sls_order_dt
+ AND (v.prd_end_dt IS NULL OR s.sls_order_dt <= v.prd_end_dt)
+WHERE s.sls_order_dt IS NOT NULL
+GROUP BY ALL"""
+)
+CUSTOMER_COHORTS = _with(
+    """SELECT strftime(make_date(CAST(first_m // 12 AS INTEGER), CAST(first_m % 12 + 1 AS INTEGER), 1), '%Y-%m-01')
+         AS cohort_month,
+       CAST(offset_m AS INTEGER) AS months_since_first, active_customers, cohort_size,
+       CAST(CAST((CAST(active_customers AS HUGEINT) * 20000 + cohort_size) // (2 * cohort_size) AS DECIMAL(38,0))
+            / 10000 AS DECIMAL(24,4)) AS retention_rate
+FROM (SELECT first_m, offset_m, active_customers,
+             CAST(sum(CASE WHEN offset_m = 0 THEN active_customers END) OVER (PARTITION BY first_m) AS BIGINT)
+               AS cohort_size
+      FROM (SELECT first_m, m - first_m AS offset_m, CAST(count(*) AS BIGINT) AS active_customers
+            FROM (SELECT customer_key, m, min(m) OVER (PARTITION BY customer_key) AS first_m
+                  FROM (SELECT DISTINCT customer_key, year(order_date) * 12 + month(order_date) - 1 AS m
+                        FROM dated WHERE customer_key IS NOT NULL) a) b
+            GROUP BY first_m, m - first_m) c) d
+ORDER BY cohort_month, months_since_first"""
+)
+ORDER_FULFILMENT_TIMES = _with(
+    """SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, CAST(month(sls_order_dt) AS INTEGER) AS order_month,
+       CAST(count(*) AS BIGINT) AS order_lines,
+       CAST(CAST(sign(sum(sls_ship_dt - sls_order_dt)) *
+            ((2 * abs(CAST(sum(sls_ship_dt - sls_order_dt) AS HUGEINT)) * 100 + count(sls_ship_dt - sls_order_dt))
+             // (2 * count(sls_ship_dt - sls_order_dt))) AS DECIMAL(38,0)) / 100 AS DECIMAL(24,2)) AS avg_days_to_ship,
+       CAST(max(sls_ship_dt - sls_order_dt) AS INTEGER) AS max_days_to_ship,
+       CAST(count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS BIGINT) AS late_lines,
+       CAST(count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS BIGINT) AS shipped_before_order
+FROM s_sales WHERE sls_order_dt IS NOT NULL
+GROUP BY ALL ORDER BY order_year, order_month"""
+)
+
+
 def queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
