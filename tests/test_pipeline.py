@@ -109,3 +109,15 @@ def test_fact_build_without_broadcast_matches(spark, scratch, data_root):
     shuffled = gold.fact_sales(sales, prod, cust, broadcast_rows=0)
     assert "BroadcastHashJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
     assert bag(shuffled.collect()) == bag(broadcast.collect())
+
+
+def test_stored_tables_keep_their_declared_layouts(spark, scratch, data_root):
+    from strata import schemas
+
+    run = WarehouseRun(Sources.parquet_dir(spark, f"{data_root}/sf0.001"), Warehouse(spark, f"{scratch}/layout"), PARAMS)
+    run.run()
+    declared = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
+    for (layer, name) in run.steps:
+        got = [(f.name, f.dataType.simpleString()) for f in run.table(layer, name).schema.fields]
+        want = [(f.name, f.dataType.simpleString()) for f in schemas.struct(declared[layer][name]).fields]
+        assert got == want, (layer, name)
