@@ -3,10 +3,12 @@
 Both run through ``foreachBatch`` and commit each micro-batch exactly once:
 a batch's writes are followed by a ``batch`` event in the warehouse write log
 carrying the query folder and batch id, and a batch whose event is already
-logged is skipped when Spark replays it after a failure. The first batch of a
-fresh checkpoint replaces the target table, so the stream owns it from then on.
-Because the write log then shows the table as not loaded by the batch
-pipeline, a later resumed warehouse run rebuilds it and everything downstream.
+logged is skipped when Spark replays it after a failure. The sales load
+replaces the target table on the first batch of a fresh checkpoint and
+appends afterwards; the customer upsert keeps its merge state in the query
+folder and publishes the cleansed table at the end of each run. Because the
+write log then shows the table as not loaded by the batch pipeline, a later
+resumed warehouse run rebuilds it and everything downstream.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from strata import schemas
 from strata.operators import latest_per_key
 from strata.plans import bronze, silver
-from strata.sources import Warehouse, ensure_checkpoint_dir
+from strata.sources import Warehouse
 
 
 def _marker(folder: str, batch_id: int) -> str:
@@ -90,21 +92,11 @@ def stream_sales_to_silver(
     return _published(warehouse, layer, name, schemas.SILVER["crm_sales_details"])
 
 
-def _last_version(warehouse: Warehouse, folder: str) -> int | None:
-    spark = warehouse.spark
-    try:
-        log = spark.read.schema(
-            "seq bigint, run_id string, layer string, table_name string, event string, fingerprint string"
-        ).json(f"{warehouse.root}/_log")
-    except AnalysisException:
-        return None
-    prefix = f"{folder}#"
-    rows = (
-        log.filter((F.col("event") == "batch") & F.col("fingerprint").startswith(prefix))
-        .agg(F.max(F.substring_index("fingerprint", "#", -1).cast("int")).alias("v"))
-        .collect()
-    )
-    return rows[0]["v"] if rows else None
+STATE_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("cst_id")), F.lit(STATE_BUCKETS)).cast("int")
 
 
 def stream_customers_upsert(
@@ -118,39 +110,55 @@ def stream_customers_upsert(
     raw customer records stream in.
 
     The winning record per id is kept in its raw (bronze) form, because the
-    silver ordering compares raw values; each batch merges its records into
-    the previous winners under the silver ordering (an id not seen before is
-    inserted, a seen id is replaced when the new record wins), writes the new
-    winners as a fresh version in ``folder`` and republishes the cleansed
-    table. The merge is order-independent, so the final table equals the
-    batch cleansing of all records whatever the batch split. Returns the
-    silver table.
+    silver ordering compares raw values, in a state table bucketed by a hash
+    of the id. Each micro-batch merges its records only into the buckets its
+    ids fall in (an id not seen before is inserted, a seen id is replaced when
+    the new record wins) and overwrites just those buckets. The merge is
+    idempotent and order-independent, so a replayed or re-split input ends in
+    the same winners. After the run the cleansed winners are published as
+    the silver table. Returns the silver table.
     """
     layer, name = "silver", "crm_cust_info"
     warehouse.create_namespaces([layer])
-    ensure_checkpoint_dir(spark)
+    winners_path = f"{folder}/winners"
     bronze_schema = schemas.BRONZE["crm_cust_info"]
 
+    def current_winners() -> DataFrame | None:
+        try:
+            return spark.read.schema(bronze_schema + ", _bucket int").parquet(winners_path)
+        except AnalysisException:
+            return None
+
     def process(batch: DataFrame, batch_id: int) -> None:
         marker = _marker(folder, batch_id)
         if _committed(warehouse, layer, name, marker):
             return
-        previous = _last_version(warehouse, folder)
-        incoming = bronze.bronze_customers(batch)
-        if previous is None:
-            merged_input = incoming
-        else:
-            merged_input = spark.read.schema(bronze_schema).parquet(f"{folder}/winners/v{previous}").unionByName(
-                incoming
-            )
-        winners = latest_per_key(merged_input, "cst_id", silver.customer_record_order())
-        version_path = f"{folder}/winners/v{batch_id}"
-        winners.write.mode("overwrite").parquet(version_path)
-        stored = spark.read.schema(bronze_schema).parquet(version_path)
-        if batch_id == 0 or previous is None:
-            warehouse.log([(layer, name)], "started")
-        warehouse.write_rows(silver.cleanse_customer_columns(stored, loaded_at), layer, name, "overwrite")
+        incoming = bronze.bronze_customers(batch).filter(F.col("cst_id").isNotNull()).withColumn("_bucket", _bucket())
+        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+        if not touched:
+            warehouse.log([(layer, name)], "batch", {(layer, name): marker})
+            return
+        previous = current_winners()
+        merged_input = incoming if previous is None else previous.filter(F.col("_bucket").isin(touched)).unionByName(
+            incoming
+        )
+        merged = latest_per_key(merged_input, "cst_id", silver.customer_record_order())
+        staging = f"{folder}/staging/{batch_id}"
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+        (
+            spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(winners_path)
+        )
         warehouse.log([(layer, name)], "batch", {(layer, name): marker})
 
     _run(raw_stream.writeStream.foreachBatch(process), f"{folder}/checkpoint")
-    return _published(warehouse, layer, name, schemas.SILVER["crm_cust_info"])
+    winners = current_winners()
+    if winners is None:
+        return _published(warehouse, layer, name, schemas.SILVER["crm_cust_info"])
+    warehouse.log([(layer, name)], "started")
+    warehouse.write_rows(silver.cleanse_customer_columns(winners.drop("_bucket"), loaded_at), layer, name, "overwrite")
+    warehouse.log([(layer, name)], "batch", {(layer, name): f"{folder}#published"})
+    return warehouse.table(layer, name)
