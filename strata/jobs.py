@@ -358,7 +358,8 @@ def customer_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_country_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.revenue_by_country_category_year(sales_star_view(spark, source_dir))
+    run = current(spark, source_dir)
+    return analytics.revenue_by_country_category_year(_fact(run), _cust(run), _prod(run))
 
 
 def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -183,16 +183,27 @@ def customer_segment_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_country_category_year(star: DataFrame) -> DataFrame:
-    """Revenue, units and distinct orders per customer country, category and order year."""
-    return (
-        star.filter(F.col("order_date").isNotNull())
-        .groupBy("country", "category", F.year("order_date").cast("int").alias("order_year"))
-        .agg(
-            F.sum("sales_amount").cast("bigint").alias("total_revenue"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.count_distinct("order_number").cast("bigint").alias("total_orders"),
-        )
+def revenue_by_country_category_year(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, units and distinct orders per customer country, category and order year.
+
+    Equivalent to grouping the dated rows of the star join, but only the two
+    attributes needed are looked up, so each lookup is as narrow as possible.
+    """
+    dated = _dated(fact).select(
+        "customer_key",
+        "product_key",
+        "order_number",
+        "sales_amount",
+        "quantity",
+        F.year("order_date").cast("int").alias("order_year"),
+    )
+    countries = customers.select(F.col("customer_key").alias("_c_key"), "country")
+    categories = products.select(F.col("product_key").alias("_p_key"), "category")
+    joined = left_join_lookup(left_join_lookup(dated, countries, "customer_key", "_c_key"), categories, "product_key", "_p_key")
+    return joined.groupBy("country", "category", "order_year").agg(
+        F.sum("sales_amount").cast("bigint").alias("total_revenue"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.count_distinct("order_number").cast("bigint").alias("total_orders"),
     )
 
 
