@@ -202,25 +202,34 @@ class WarehouseRun:
         force = set() if resume else set(targets)
         state = wh.state()
         rewritten: set[tuple[str, str]] = set()
+        plan: list[list[tuple[str, str]]] = []
         for layer in ("bronze", "silver", "gold"):
             todo = []
+            # Steps are in dependency order, so a rewrite also reaches later tables of the same layer.
             for key, step in self.steps.items():
                 if key[0] != layer or key not in needed:
                     continue
-                stale = (
+                if (
                     key in force
                     or any(i in rewritten for i in step.inputs)
                     or state.get(key) != ("done", self.fingerprint(*key))
-                )
-                if stale:
+                ):
                     todo.append(key)
-            if not todo:
-                continue
-            wh.log(todo, "started")
+                    rewritten.add(key)
+            if todo:
+                plan.append(todo)
+        finished: list[tuple[str, str]] = []
+        for todo in plan:
+            # Completion of the previous layer and the start of this one go out together.
+            wh.log_events(
+                [(k[0], k[1], "done", self.fingerprint(*k)) for k in finished]
+                + [(k[0], k[1], "started", "") for k in todo]
+            )
             for key in todo:
                 wh.write_rows(self.frame(*key), key[0], key[1], "overwrite")
-                rewritten.add(key)
-            wh.log(todo, "done", {k: self.fingerprint(*k) for k in todo})
+            finished = todo
+        if finished:
+            wh.log_events([(k[0], k[1], "done", self.fingerprint(*k)) for k in finished])
         return self.row_counts(targets) if report else None
 
     def table(self, layer: str, name: str) -> DataFrame:

@@ -94,10 +94,14 @@ class Warehouse:
         fingerprints: dict[tuple[str, str], str] | None = None,
     ) -> None:
         fingerprints = fingerprints or {}
-        seq = time.time_ns() + next(_counter)
+        self.log_events([(layer, name, event, fingerprints.get((layer, name), "")) for layer, name in tables])
+
+    def log_events(self, events: Iterable[tuple[str, str, str, str]]) -> None:
+        """Append (layer, table_name, event, fingerprint) events in one small write, in order."""
+        base = time.time_ns()
         rows = [
-            (seq, self.run_id, layer, name, event, fingerprints.get((layer, name), ""))
-            for layer, name in tables
+            (base + i * 1000 + next(_counter) % 1000, self.run_id, layer, name, event, fingerprint)
+            for i, (layer, name, event, fingerprint) in enumerate(events)
         ]
         if rows:
             self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(

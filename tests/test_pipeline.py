@@ -121,3 +121,21 @@ def test_stored_tables_keep_their_declared_layouts(spark, scratch, data_root):
         got = [(f.name, f.dataType.simpleString()) for f in run.table(layer, name).schema.fields]
         want = [(f.name, f.dataType.simpleString()) for f in schemas.struct(declared[layer][name]).fields]
         assert got == want, (layer, name)
+
+
+def test_resume_rewrites_everything_downstream_of_a_stale_table(spark, scratch, data_root):
+    wh = Warehouse(spark, f"{scratch}/downstream")
+    run = WarehouseRun(Sources.parquet_dir(spark, f"{data_root}/sf0.001"), wh, PARAMS)
+    run.run(report=False)
+    # An interrupted rewrite of the product dimension: started, never finished.
+    wh.log([("gold", "dim_products")], "started")
+    run.run(resume=True, report=False)
+    done = spark.read.json(f"{wh.root}/_log").filter("event = 'done'").groupBy("layer", "table_name").count()
+    rewritten = {(r.layer, r.table_name) for r in done.collect() if r["count"] == 2}
+    assert rewritten == {
+        ("gold", "dim_products"),
+        ("gold", "fact_sales"),
+        ("gold", "report_customers"),
+        ("gold", "report_products"),
+    }
+    assert all(event == "done" for event, _ in wh.state().values())
