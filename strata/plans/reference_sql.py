@@ -652,10 +652,47 @@ GROUP BY ALL ORDER BY order_year, order_month"""
 )
 
 
+def _scorecard() -> str:
+    checks = {
+        "dq_customer_id_duplicates": (DQ_CUSTOMER_ID_DUPLICATES, ("bronze", "silver"), True),
+        "dq_product_id_duplicates": (DQ_PRODUCT_ID_DUPLICATES, ("bronze", "silver"), True),
+        "dq_untrimmed_text": (DQ_UNTRIMMED_TEXT, ("bronze", "silver"), True),
+        "dq_negative_cost": (DQ_NEGATIVE_COST, ("bronze", "silver"), False),
+        "dq_product_date_order": (DQ_PRODUCT_DATE_ORDER, ("bronze", "silver"), False),
+        "dq_sales_date_order": (DQ_SALES_DATE_ORDER, ("silver",), False),
+        "dq_invalid_sales_dates": (DQ_INVALID_SALES_DATES, ("bronze",), True),
+        "dq_sales_consistency": (DQ_SALES_CONSISTENCY, ("bronze", "silver"), False),
+        "dq_birthdate_range": (DQ_BIRTHDATE_RANGE, ("bronze", "silver"), False),
+    }
+    expected = ", ".join(f"('{c}', '{layer}')" for c, (_, layers, _) in checks.items() for layer in layers)
+    parts = []
+    for name, (sql, layers, counted) in checks.items():
+        layer = "layer" if len(layers) > 1 else f"'{layers[0]}'"
+        weight = "row_count" if counted else "1"
+        parts.append(
+            f"SELECT '{name}' AS check_name, {layer} AS layer, count(*) AS findings, sum({weight}) AS affected_rows "
+            f"FROM ({sql}) GROUP BY ALL"
+        )
+    found = "\nUNION ALL ".join(parts)
+    return (
+        "SELECT e.check_name, e.layer, CAST(COALESCE(f.findings, 0) AS BIGINT) AS findings, "
+        "CAST(COALESCE(f.affected_rows, 0) AS BIGINT) AS affected_rows "
+        f"FROM (VALUES {expected}) AS e(check_name, layer) "
+        f"LEFT JOIN ({found}) f ON f.check_name = e.check_name AND f.layer = e.layer"
+    )
+
+
+DQ_SUMMARY = _scorecard()
+
+
+# Module constants that are building blocks, not statements.
+_HELPERS = {"AS_OF", "LOADED_AT", "STAR_CTES"}
+
+
 def queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
         name.lower(): sql
         for name, sql in globals().items()
-        if name.isupper() and isinstance(sql, str) and sql.startswith("WITH ")
+        if name.isupper() and name not in _HELPERS and isinstance(sql, str)
     }
