@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from strata.plans import bronze, gold, reports, silver
 from strata.sources import Sources, Warehouse
 
-JOB_VERSION = "1"
+# Part of every fingerprint: raise it when a job starts producing different rows.
+JOB_VERSION = "2"
 
 # Tables of each layer, in the order they are written.
 BRONZE_TABLES = (
@@ -50,9 +51,10 @@ class RunParams:
     strip_line_breaks: bool = False
 
     @staticmethod
-    def now() -> RunParams:
-        stamp = dt.datetime.now().replace(microsecond=0)
-        return RunParams(as_of=stamp.date(), loaded_at=stamp)
+    def today() -> RunParams:
+        """Reporting date today (UTC), load stamp its midnight."""
+        day = dt.datetime.now(dt.timezone.utc).date()
+        return RunParams(as_of=day, loaded_at=dt.datetime.combine(day, dt.time()))
 
 
 def spread_over_cores(raw: DataFrame) -> DataFrame:
