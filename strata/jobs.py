@@ -483,6 +483,11 @@ def product_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_version_sales(run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info"))
 
 
+def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = current(spark, source_dir)
+    return analytics.product_margins(run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info"))
+
+
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_cohorts(_fact(current(spark, source_dir)))
 

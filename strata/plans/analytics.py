@@ -261,15 +261,16 @@ def approx_product_reach(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     )
 
 
-def product_version_sales(
+def lines_with_valid_version(
     sales: DataFrame, products: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """Dated sales lines attributed to the product version valid on their order date.
+    """Dated sales lines with the product version valid on their order date.
 
     A version of a product number is valid from its start date through its
     end date (open when NULL). The lookup is an equi-join on the product
     number narrowed by the validity range, so each line meets only the few
-    versions of its own product; lines matching no version form one NULL group.
+    versions of its own product; a line matching no version keeps NULL
+    version columns (``_v_*``).
     """
     dated = sales.filter(F.col("sls_order_dt").isNotNull()).select(
         "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"
@@ -279,20 +280,66 @@ def product_version_sales(
         F.col("prd_id").alias("_v_id"),
         F.col("prd_start_dt").alias("_v_start"),
         F.col("prd_end_dt").alias("_v_end"),
+        F.col("prd_cost").alias("_v_cost"),
     )
     valid = (F.col("_v_start") <= F.col("sls_order_dt")) & (
         F.col("_v_end").isNull() | (F.col("sls_order_dt") <= F.col("_v_end"))
     )
-    joined = left_join_lookup(dated, versions, "sls_prd_key", "_v_number", broadcast_rows, extra=valid)
-    return joined.groupBy(
+    return left_join_lookup(dated, versions, "sls_prd_key", "_v_number", broadcast_rows, extra=valid)
+
+
+def _version_keys() -> list[F.Column]:
+    return [
         F.col("_v_number").alias("product_number"),
         F.col("_v_id").alias("prd_id"),
         F.col("_v_start").alias("version_start"),
         F.col("_v_end").alias("version_end"),
-    ).agg(
+    ]
+
+
+def product_version_sales(
+    sales: DataFrame, products: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per product version: dated lines, sales and units attributed to the version valid
+    on their order date; lines matching no version form one NULL group."""
+    return (
+        lines_with_valid_version(sales, products, broadcast_rows)
+        .groupBy(*_version_keys())
+        .agg(
+            F.count(F.lit(1)).alias("order_lines"),
+            F.sum("sls_sales").cast("bigint").alias("total_sales"),
+            F.sum("sls_quantity").cast("bigint").alias("total_quantity"),
+        )
+    )
+
+
+def product_margins(sales: DataFrame, products: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per product version: sales against the cost of the units sold at that version's
+    cost, the margin and the margin rate (margin / sales, 4 decimals, halves away from
+    zero; NULL without sales). Lines matching no version have no cost and form one
+    NULL group."""
+    lines = lines_with_valid_version(sales, products, broadcast_rows)
+    per_version = lines.groupBy(*_version_keys(), F.col("_v_cost").alias("cost")).agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("sls_sales").cast("bigint").alias("total_sales"),
         F.sum("sls_quantity").cast("bigint").alias("total_quantity"),
+        F.sum(F.col("sls_quantity").cast("bigint") * F.col("_v_cost")).cast("bigint").alias("total_cost"),
+    )
+    margin = F.col("total_sales") - F.col("total_cost")
+    return per_version.select(
+        "product_number",
+        "prd_id",
+        "version_start",
+        "version_end",
+        "cost",
+        "order_lines",
+        "total_sales",
+        "total_quantity",
+        "total_cost",
+        margin.alias("margin"),
+        F.when(F.col("total_sales") != 0, round_half_away_div(margin, F.col("total_sales"), 4))
+        .cast("decimal(24,4)")
+        .alias("margin_rate"),
     )
 
 

@@ -622,6 +622,22 @@ FROM s_sales s LEFT JOIN s_prd v
 WHERE s.sls_order_dt IS NOT NULL
 GROUP BY ALL"""
 )
+PRODUCT_MARGINS = _with(
+    """SELECT product_number, prd_id, version_start, version_end, cost, order_lines, total_sales, total_quantity,
+       total_cost, total_sales - total_cost AS margin,
+       CASE WHEN total_sales != 0 THEN CAST(CAST(sign(total_sales - total_cost) * sign(total_sales) *
+            ((2 * abs(CAST(total_sales - total_cost AS HUGEINT)) * 10000 + abs(total_sales)) // (2 * abs(total_sales)))
+            AS DECIMAL(38,0)) / 10000 AS DECIMAL(24,4)) END AS margin_rate
+FROM (SELECT v.prd_key AS product_number, v.prd_id, v.prd_start_dt AS version_start, v.prd_end_dt AS version_end,
+             v.prd_cost AS cost, CAST(count(*) AS BIGINT) AS order_lines,
+             CAST(sum(s.sls_sales) AS BIGINT) AS total_sales, CAST(sum(s.sls_quantity) AS BIGINT) AS total_quantity,
+             CAST(sum(CAST(s.sls_quantity AS BIGINT) * v.prd_cost) AS BIGINT) AS total_cost
+      FROM s_sales s LEFT JOIN s_prd v
+        ON s.sls_prd_key = v.prd_key AND v.prd_start_dt <= s.sls_order_dt
+       AND (v.prd_end_dt IS NULL OR s.sls_order_dt <= v.prd_end_dt)
+      WHERE s.sls_order_dt IS NOT NULL
+      GROUP BY ALL) m"""
+)
 CUSTOMER_COHORTS = _with(
     """SELECT strftime(make_date(CAST(first_m // 12 AS INTEGER), CAST(first_m % 12 + 1 AS INTEGER), 1), '%Y-%m-01')
          AS cohort_month,

@@ -48,3 +48,24 @@ def test_fulfilment_times_per_month(spark):
     )
     row = analytics.order_fulfilment_times(sales).collect()
     assert [tuple(r) for r in row] == [(2020, 1, 3, decimal.Decimal("0.50"), 2, 1, 1)]
+
+
+def test_margins_use_the_cost_of_the_valid_version(spark):
+    versions = spark.createDataFrame(
+        [(1, "X-1", D(2019, 3, 1), D(2020, 2, 29), 10), (2, "X-1", D(2020, 3, 1), None, 12)],
+        "prd_id long, prd_key string, prd_start_dt date, prd_end_dt date, prd_cost long",
+    )
+    sales = spark.createDataFrame(
+        [("X-1", D(2020, 2, 29), 10, 1), ("X-1", D(2020, 3, 1), 20, 2), ("Y-9", D(2020, 1, 1), 7, 1)],
+        "sls_prd_key string, sls_order_dt date, sls_sales long, sls_quantity int",
+    )
+    for limit in (1000, 0):
+        rows = {
+            r.prd_id: (r.total_sales, r.total_cost, r.margin, r.margin_rate)
+            for r in analytics.product_margins(sales, versions, broadcast_rows=limit).collect()
+        }
+        assert rows == {
+            1: (10, 10, 0, decimal.Decimal("0.0000")),
+            2: (20, 24, -4, decimal.Decimal("-0.2000")),
+            None: (7, None, None, None),
+        }
