@@ -12,8 +12,8 @@ D = dt.date
 
 def test_sales_meet_the_version_valid_on_their_order_date(spark):
     versions = spark.createDataFrame(
-        [(1, "X-1", D(2019, 3, 1), D(2020, 2, 29)), (2, "X-1", D(2020, 3, 1), None)],
-        "prd_id long, prd_key string, prd_start_dt date, prd_end_dt date",
+        [(1, "X-1", D(2019, 3, 1), D(2020, 2, 29), 3), (2, "X-1", D(2020, 3, 1), None, 4)],
+        "prd_id long, prd_key string, prd_start_dt date, prd_end_dt date, prd_cost long",
     )
     sales = spark.createDataFrame(
         [("X-1", D(2020, 2, 29), 10, 1), ("X-1", D(2020, 3, 1), 20, 2), ("X-1", D(2019, 1, 1), 5, 1),
