@@ -50,6 +50,7 @@ def run_params(spark: SparkSession) -> RunParams:
 
 
 def warehouse_for(spark: SparkSession) -> Warehouse:
+    """The warehouse at ``strata.warehouseRoot``, or under the session's warehouse directory."""
     root = spark.conf.get("strata.warehouseRoot", None)
     return Warehouse(spark, root) if root else Warehouse.default(spark)
 
@@ -74,26 +75,32 @@ def _publish(spark: SparkSession, source_dir: str, layer: str, name: str) -> Dat
 
 # -- bronze ---------------------------------------------------------------------
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the CRM customer extract into bronze.crm_cust_info (typed, uncorrected)."""
     return _publish(spark, source_dir, "bronze", "crm_cust_info")
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the CRM product-version extract into bronze.crm_prd_info."""
     return _publish(spark, source_dir, "bronze", "crm_prd_info")
 
 
 def bronze_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the CRM sales-line extract into bronze.crm_sales_details, dates kept as integers."""
     return _publish(spark, source_dir, "bronze", "crm_sales_details")
 
 
 def bronze_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the ERP category extract into bronze.erp_px_cat_g1v2."""
     return _publish(spark, source_dir, "bronze", "erp_px_cat_g1v2")
 
 
 def bronze_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the ERP location extract into bronze.erp_loc_a101."""
     return _publish(spark, source_dir, "bronze", "erp_loc_a101")
 
 
 def bronze_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the ERP demographics extract into bronze.erp_cust_az12 with parsed birth dates."""
     return _publish(spark, source_dir, "bronze", "erp_cust_az12")
 
 
@@ -105,26 +112,32 @@ def bronze_load_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- silver ---------------------------------------------------------------------
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver customers: newest record per id, trimmed names, decoded codes."""
     return _publish(spark, source_dir, "silver", "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver product versions: split keys, default costs, decoded lines, end dates."""
     return _publish(spark, source_dir, "silver", "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver sales: real dates, repaired amounts and prices, every line kept."""
     return _publish(spark, source_dir, "silver", "crm_sales_details")
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver demographics: conformed numbers, no future birth dates, decoded gender."""
     return _publish(spark, source_dir, "silver", "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver locations: conformed numbers and standard country names."""
     return _publish(spark, source_dir, "silver", "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver categories with the load stamp."""
     return _publish(spark, source_dir, "silver", "erp_px_cat_g1v2")
 
 
@@ -146,10 +159,12 @@ def strip_line_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- gold -----------------------------------------------------------------------
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the customer dimension with dense surrogate keys."""
     return _publish(spark, source_dir, "gold", "dim_customers")
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the product dimension (current versions) with dense surrogate keys."""
     return _publish(spark, source_dir, "gold", "dim_products")
 
 
@@ -178,6 +193,7 @@ def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact line with all attributes of its customer and product."""
     run = current(spark, source_dir)
     return gold.sales_star(
         run.table("gold", "fact_sales"), run.table("gold", "dim_customers"), run.table("gold", "dim_products")
@@ -185,10 +201,12 @@ def sales_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the customer KPI report (one row per customer with dated sales)."""
     return _publish(spark, source_dir, "gold", "report_customers")
 
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the product KPI report (one row per product with dated sales)."""
     return _publish(spark, source_dir, "gold", "report_products")
 
 
@@ -203,11 +221,13 @@ def warehouse_resume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored tables of the bronze, silver and gold namespaces, once the warehouse is current."""
     current(spark, source_dir)
     return dictionary.warehouse_tables(spark)
 
 
 def warehouse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the stored warehouse tables with position, type and nullability."""
     current(spark, source_dir)
     return dictionary.warehouse_columns(spark)
 
@@ -226,152 +246,186 @@ def _prod(run: WarehouseRun) -> DataFrame:
 
 
 def customer_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customer countries."""
     return explore.customer_countries(_cust(current(spark, source_dir)))
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct category / subcategory / product name combinations of current products, sorted."""
     return explore.product_hierarchy(_prod(current(spark, source_dir)))
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order date and the completed years between them."""
     return explore.order_date_range(_fact(current(spark, source_dir)))
 
 
 def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Oldest and youngest birth dates and their ages at the reporting date."""
     run = current(spark, source_dir)
     return explore.customer_age_range(_cust(run), run.params.as_of)
 
 
 def total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total sales amount over all fact lines."""
     return explore.total_sales(_fact(current(spark, source_dir)))
 
 
 def total_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total units over all fact lines."""
     return explore.total_quantity(_fact(current(spark, source_dir)))
 
 
 def average_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact mean line price, rounded half away from zero."""
     return explore.average_price(_fact(current(spark, source_dir)))
 
 
 def order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with a number and distinct order numbers."""
     return explore.order_counts(_fact(current(spark, source_dir)))
 
 
 def product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products counted by name and by key."""
     return explore.product_counts(_prod(current(spark, source_dir)))
 
 
 def customer_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All customers of the customer dimension."""
     return explore.customer_count(_cust(current(spark, source_dir)))
 
 
 def ordering_customer_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers with at least one sales line."""
     return explore.ordering_customer_count(_fact(current(spark, source_dir)))
 
 
 def key_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six headline measures as name / value rows."""
     run = current(spark, source_dir)
     return explore.key_metrics(_fact(run), _prod(run), _cust(run))
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per country, largest first."""
     return explore.customers_by_country(_cust(current(spark, source_dir)))
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per gender."""
     return explore.customers_by_gender(_cust(current(spark, source_dir)))
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per category, largest first."""
     return explore.products_by_category(_prod(current(spark, source_dir)))
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean cost of current products per category, highest first."""
     return explore.avg_cost_by_category(_prod(current(spark, source_dir)))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales revenue per product category, largest first."""
     run = current(spark, source_dir)
     return explore.revenue_by_category(_fact(run), _prod(run))
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales revenue per customer with names, largest first."""
     run = current(spark, source_dir)
     return explore.revenue_by_customer(_fact(run), _cust(run))
 
 
 def items_sold_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per customer country, largest first."""
     run = current(spark, source_dir)
     return explore.items_sold_by_country(_fact(run), _cust(run))
 
 
 def top_products(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k product names with the highest revenue."""
     run = current(spark, source_dir)
     return explore.top_products(_fact(run), _prod(run), k)
 
 
 def bottom_products(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k product names that sold with the lowest revenue."""
     run = current(spark, source_dir)
     return explore.bottom_products(_fact(run), _prod(run), k)
 
 
 def top_customers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k customers with the highest revenue."""
     run = current(spark, source_dir)
     return explore.top_customers(_fact(run), _cust(run), k)
 
 
 def customers_fewest_orders(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """The k customers with the fewest order lines."""
     run = current(spark, source_dir)
     return explore.customers_fewest_orders(_fact(run), _cust(run), k)
 
 
 # -- trends and segments -------------------------------------------------------------
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, distinct customers and units per order month."""
     return analytics.monthly_sales_trend(_fact(current(spark, source_dir)))
 
 
 def cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with a running total and a running mean of monthly mean prices."""
     return analytics.cumulative_sales(_fact(current(spark, source_dir)))
 
 
 def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales per product name against its average and previous year."""
     run = current(spark, source_dir)
     return analytics.yearly_product_performance(_fact(run), _prod(run))
 
 
 def category_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's sales and share of all sales as percentage text."""
     run = current(spark, source_dir)
     return analytics.category_sales_share(_fact(run), _prod(run))
 
 
 def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per cost band."""
     return analytics.product_cost_segments(_prod(current(spark, source_dir)))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """VIP / Regular / New per customer from spend and months of activity."""
     return analytics.customer_segments(_fact(current(spark, source_dir)))
 
 
 def customer_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per spending segment, largest first."""
     return analytics.customer_segment_counts(_fact(current(spark, source_dir)))
 
 
 def revenue_by_country_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders per customer country, category and year."""
     run = current(spark, source_dir)
     return analytics.revenue_by_country_category_year(_fact(run), _cust(run), _prod(run))
 
 
 def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per category with a per-category running total."""
     run = current(spark, source_dir)
     return analytics.monthly_sales_by_category(_fact(run), _prod(run))
 
 
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact monthly sales with an approximate distinct customer count."""
     return analytics.approx_monthly_customers(_fact(current(spark, source_dir)))
 
 
 def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact sales with approximate distinct customers and orders per product."""
     return analytics.approx_product_reach(_fact(current(spark, source_dir)))
 
 
@@ -381,10 +435,12 @@ def _pair(run: WarehouseRun, name: str) -> tuple[DataFrame, DataFrame]:
 
 
 def dq_customer_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or missing customer ids, before and after cleansing."""
     return quality.customer_id_duplicates(*_pair(current(spark, source_dir), "crm_cust_info"))
 
 
 def dq_product_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or missing product version ids, before and after cleansing."""
     return quality.product_id_duplicates(*_pair(current(spark, source_dir), "crm_prd_info"))
 
 
@@ -395,35 +451,43 @@ def _untrimmed(run: WarehouseRun) -> DataFrame:
 
 
 def dq_untrimmed_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names and category values with outer spaces, before and after cleansing."""
     return _untrimmed(current(spark, source_dir))
 
 
 def dq_negative_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions with negative (and in bronze missing) cost."""
     return quality.negative_cost(*_pair(current(spark, source_dir), "crm_prd_info"))
 
 
 def dq_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions ending before they start, before and after end dates are recomputed."""
     return quality.product_date_order(*_pair(current(spark, source_dir), "crm_prd_info"))
 
 
 def dq_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed sales lines ordered after they were shipped or due."""
     return quality.sales_date_order(current(spark, source_dir).table("silver", "crm_sales_details"))
 
 
 def dq_invalid_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw integer sales dates that are not plausible yyyyMMdd values."""
     return quality.invalid_sales_dates(current(spark, source_dir).table("bronze", "crm_sales_details"))
 
 
 def dq_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sales / quantity / price combinations breaking sales = quantity x price."""
     return quality.sales_consistency(*_pair(current(spark, source_dir), "crm_sales_details"))
 
 
 def dq_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Implausibly old or future birth dates, before and after cleansing."""
     run = current(spark, source_dir)
     return quality.birthdate_range(*_pair(run, "erp_cust_az12"), run.params.as_of)
 
 
 def dq_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values of coded columns with row counts, before and after decoding."""
     run = current(spark, source_dir)
     tables = list(quality.CODED_COLUMNS)
     return quality.value_domains(
@@ -432,6 +496,7 @@ def dq_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_join_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many distinct keys of each warehouse join find a partner."""
     run = current(spark, source_dir)
     s = {t: run.table("silver", t) for t in SILVER_TABLES}
     return quality.join_key_coverage(
@@ -446,15 +511,18 @@ def dq_join_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_country_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw country value beside its standardised value."""
     return quality.country_mapping_audit(current(spark, source_dir).table("bronze", "erp_loc_a101"))
 
 
 def dq_gender_source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM and ERP gender combinations and the gender the dimension carries."""
     run = current(spark, source_dir)
     return quality.gender_source_audit(run.table("silver", "crm_cust_info"), run.table("silver", "erp_cust_az12"))
 
 
 def dq_orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines whose customer or product has no dimension row."""
     return quality.orphan_fact_rows(_fact(current(spark, source_dir)))
 
 
@@ -479,18 +547,22 @@ def dq_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- product history, cohorts and fulfilment ---------------------------------------------
 def product_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated sales per product version valid on the order date."""
     run = current(spark, source_dir)
     return analytics.product_version_sales(run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info"))
 
 
 def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales against the cost of the version valid on the order date, per product version."""
     run = current(spark, source_dir)
     return analytics.product_margins(run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info"))
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by first-order month and how many order again in later months."""
     return analytics.customer_cohorts(_fact(current(spark, source_dir)))
 
 
 def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: days to ship, late lines and lines shipped before ordering."""
     return analytics.order_fulfilment_times(current(spark, source_dir).table("silver", "crm_sales_details"))
