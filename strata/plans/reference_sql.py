@@ -701,6 +701,30 @@ def _scorecard() -> str:
 DQ_SUMMARY = _scorecard()
 
 
+def _catalog() -> tuple[str, str]:
+    from strata import schemas
+
+    layouts = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
+    tables, columns = [], []
+    for layer, tables_of_layer in layouts.items():
+        for table, ddl in tables_of_layer.items():
+            tables.append(f"('{layer}', '{table}', 'TABLE')")
+            for pos, field in enumerate(schemas.struct(ddl).fields, start=1):
+                columns.append(
+                    f"('{layer}', '{table}', '{field.name}', {pos}, '{field.dataType.simpleString()}', 'YES')"
+                )
+    return (
+        "SELECT * FROM (VALUES " + ", ".join(tables) + ") AS t(table_schema, table_name, table_type)",
+        "SELECT table_schema, table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal_position, "
+        "data_type, is_nullable FROM (VALUES "
+        + ", ".join(columns)
+        + ") AS c(table_schema, table_name, column_name, ordinal_position, data_type, is_nullable)",
+    )
+
+
+# The warehouse catalog after a full refresh: every stored table and column.
+WAREHOUSE_TABLES, WAREHOUSE_COLUMNS = _catalog()
+
 # Module constants that are building blocks, not statements.
 _HELPERS = {"AS_OF", "LOADED_AT", "STAR_CTES"}
 
