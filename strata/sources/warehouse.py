@@ -25,6 +25,16 @@ _LOG_SCHEMA = "seq bigint, run_id string, layer string, table_name string, event
 _counter = itertools.count()
 
 
+def _same_path(a: str | None, b: str) -> bool:
+    def norm(p: str) -> str:
+        for prefix in ("file://", "file:"):
+            if p.startswith(prefix):
+                p = p[len(prefix):]
+        return "/" + p.strip("/")
+
+    return a is not None and norm(a) == norm(b)
+
+
 class Warehouse:
     """Catalog namespaces and storage of the warehouse tables."""
 
@@ -53,16 +63,28 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
+    def _location(self, layer: str, name: str) -> str | None:
+        rows = (
+            self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
+            .filter(F.col("col_name") == "Location")
+            .collect()
+        )
+        return rows[0]["data_type"] if rows else None
+
     def table(self, layer: str, name: str) -> DataFrame:
-        """Read a stored table, registering it in this session's catalog if needed."""
-        if not self.exists(layer, name):
-            self.create_namespaces([layer])
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} "
-                f"USING parquet LOCATION '{self.path(layer, name)}'"
-            )
-        else:
+        """Read a stored table, (re)registering it in this session's catalog if needed.
+
+        The catalog entry must point at this warehouse's copy: another
+        warehouse root in the same session registers the same names.
+        """
+        qualified = self.qualified(layer, name)
+        if self.exists(layer, name) and _same_path(self._location(layer, name), self.path(layer, name)):
             self.spark.catalog.refreshTable(f"{layer}.{name}")
+        else:
+            self.create_namespaces([layer])
+            # Dropping an external table removes only its catalog entry, never its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(layer, name)}'")
         return self.spark.table(f"{layer}.{name}")
 
     # -- writes ------------------------------------------------------------------

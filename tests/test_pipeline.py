@@ -139,3 +139,14 @@ def test_resume_rewrites_everything_downstream_of_a_stale_table(spark, scratch,
         ("gold", "report_products"),
     }
     assert all(event == "done" for event, _ in wh.state().values())
+
+
+def test_two_warehouse_roots_in_one_session_stay_apart(spark, scratch, data_root):
+    small = WarehouseRun(Sources.parquet_dir(spark, f"{data_root}/sf0.001"), Warehouse(spark, f"{scratch}/w1"), PARAMS)
+    larger = WarehouseRun(Sources.parquet_dir(spark, f"{data_root}/sf0.01"), Warehouse(spark, f"{scratch}/w2"), PARAMS)
+    small.run(report=False)
+    larger.run([("bronze", "crm_sales_details")], report=False)
+    small.run(resume=True, report=False)
+    raw = Sources.parquet_dir(spark, f"{data_root}/sf0.001").read("crm_sales_details").count()
+    assert small.table("bronze", "crm_sales_details").count() == raw
+    assert larger.table("bronze", "crm_sales_details").count() != raw
