@@ -11,12 +11,14 @@ parameters come from the session so every job of a run agrees on them:
 
 Jobs that publish a table rewrite it (and bring what it reads up to date).
 Queries bring the warehouse up to date - a no-op when every table is
-current - and then read the stored gold, silver or bronze tables.
+current - and then read the stored gold, silver or bronze tables. The
+``stream_*`` jobs take a landing folder of extract files instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,13 @@ from strata.plans.pipeline import (
     RunParams,
     WarehouseRun,
 )
-from strata.sources import Sources, Warehouse
+from strata.sources import Sources, Warehouse, run_folder
+from strata.streaming import (
+    read_extract_stream,
+    stream_customers_upsert,
+    stream_monthly_sales_trend,
+    stream_sales_to_silver,
+)
 
 
 def run_params(spark: SparkSession) -> RunParams:
@@ -566,3 +574,46 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order month: days to ship, late lines and lines shipped before ordering."""
     return analytics.order_fulfilment_times(current(spark, source_dir).table("silver", "crm_sales_details"))
+
+
+# -- streaming ------------------------------------------------------------------------------
+def _stream_folder(spark: SparkSession, kind: str, landing_dir: str) -> str:
+    key = hashlib.sha1(f"{warehouse_for(spark).root}|{landing_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    return run_folder(spark, f"streams/{kind}", key)
+
+
+def stream_sales(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cleanse every sales file landed in ``landing_dir`` into silver sales, exactly once.
+
+    Progress is kept per landing folder, so calling it again processes only
+    files that arrived since the last call.
+    """
+    stream = read_extract_stream(spark, landing_dir, "crm_sales_details", max_files_per_trigger=max_files_per_trigger)
+    return stream_sales_to_silver(
+        spark, stream, warehouse_for(spark), run_params(spark).loaded_at, _stream_folder(spark, "sales", landing_dir)
+    )
+
+
+def stream_customers(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Upsert every customer file landed in ``landing_dir`` into silver customers (newest record per id)."""
+    stream = read_extract_stream(spark, landing_dir, "crm_cust_info", max_files_per_trigger=max_files_per_trigger)
+    return stream_customers_upsert(
+        spark, stream, warehouse_for(spark), run_params(spark).loaded_at, _stream_folder(spark, "customers", landing_dir)
+    )
+
+
+def stream_trend(
+    spark: SparkSession, landing_dir: str, source_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Monthly sales trend over every sales file landed in ``landing_dir``, keyed to the
+    current dimensions of the warehouse built from ``source_dir``."""
+    run = current(spark, source_dir)
+    stream = read_extract_stream(spark, landing_dir, "crm_sales_details", max_files_per_trigger=max_files_per_trigger)
+    return stream_monthly_sales_trend(
+        spark,
+        stream,
+        run.table("gold", "dim_products"),
+        run.table("gold", "dim_customers"),
+        run.params.loaded_at,
+        _stream_folder(spark, "trend", landing_dir),
+    )
