@@ -709,10 +709,8 @@ def _catalog() -> tuple[str, str]:
     for layer, tables_of_layer in layouts.items():
         for table, ddl in tables_of_layer.items():
             tables.append(f"('{layer}', '{table}', 'TABLE')")
-            for pos, field in enumerate(schemas.struct(ddl).fields, start=1):
-                columns.append(
-                    f"('{layer}', '{table}', '{field.name}', {pos}, '{field.dataType.simpleString()}', 'YES')"
-                )
+            for pos, (column, type_) in enumerate(schemas.columns(ddl), start=1):
+                columns.append(f"('{layer}', '{table}', '{column}', {pos}, '{type_}', 'YES')")
     return (
         "SELECT * FROM (VALUES " + ", ".join(tables) + ") AS t(table_schema, table_name, table_type)",
         "SELECT table_schema, table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal_position, "

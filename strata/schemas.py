@@ -104,6 +104,27 @@ def struct(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a DDL column list, in order, without a Spark session.
+
+    Splits on commas outside parentheses, so ``decimal(24,4)`` stays whole.
+    """
+    parts, depth, current = [], 0, ""
+    for ch in ddl:
+        if ch == "," and depth == 0:
+            parts.append(current)
+            current = ""
+            continue
+        depth += {"(": 1, ")": -1}.get(ch, 0)
+        current += ch
+    parts.append(current)
+    out = []
+    for part in parts:
+        name, type_ = part.strip().split(" ", 1)
+        out.append((name, type_.strip()))
+    return out
+
+
 def column_names(ddl: str) -> list[str]:
     """Column names of a DDL column list, in order."""
-    return [f.name for f in struct(ddl).fields]
+    return [name for name, _ in columns(ddl)]
