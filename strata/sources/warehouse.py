@@ -24,6 +24,9 @@ LAYERS = ("bronze", "silver", "gold")
 _LOG_SCHEMA = "seq bigint, run_id string, layer string, table_name string, event string, fingerprint string"
 _counter = itertools.count()
 
+# Catalog entries this process registered or verified: (session, layer, table) -> location.
+_known_locations: dict[tuple[int, str, str], str] = {}
+
 
 def _same_path(a: str | None, b: str) -> bool:
     def norm(p: str) -> str:
@@ -78,13 +81,18 @@ class Warehouse:
         warehouse root in the same session registers the same names.
         """
         qualified = self.qualified(layer, name)
-        if self.exists(layer, name) and _same_path(self._location(layer, name), self.path(layer, name)):
+        known = (id(self.spark), layer, name)
+        path = self.path(layer, name)
+        if self.exists(layer, name) and (
+            _known_locations.get(known) == path or _same_path(self._location(layer, name), path)
+        ):
             self.spark.catalog.refreshTable(f"{layer}.{name}")
         else:
             self.create_namespaces([layer])
             # Dropping an external table removes only its catalog entry, never its files.
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(layer, name)}'")
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        _known_locations[known] = path
         return self.spark.table(f"{layer}.{name}")
 
     # -- writes ------------------------------------------------------------------
@@ -107,6 +115,7 @@ class Warehouse:
             .option("path", self.path(layer, name))
             .saveAsTable(f"{layer}.{name}")
         )
+        _known_locations[(id(self.spark), layer, name)] = self.path(layer, name)
 
     # -- write log ---------------------------------------------------------------
     def log(
