@@ -42,17 +42,9 @@ from strata.streaming import (
 def run_params(spark: SparkSession) -> RunParams:
     """The run's parameters from the session settings (see module docs)."""
     as_of_text = spark.conf.get("strata.asOf", None)
-    as_of = (
-        dt.date.fromisoformat(as_of_text)
-        if as_of_text
-        else dt.datetime.now(dt.timezone.utc).date()
-    )
+    as_of = dt.date.fromisoformat(as_of_text) if as_of_text else RunParams.today().as_of
     loaded_text = spark.conf.get("strata.loadedAt", None)
-    loaded_at = (
-        dt.datetime.fromisoformat(loaded_text)
-        if loaded_text
-        else dt.datetime.combine(as_of, dt.time())
-    )
+    loaded_at = dt.datetime.fromisoformat(loaded_text) if loaded_text else dt.datetime.combine(as_of, dt.time())
     strip = (spark.conf.get("strata.stripLineBreaks", "false") or "false").lower() == "true"
     return RunParams(as_of=as_of, loaded_at=loaded_at, strip_line_breaks=strip)
 

@@ -1,8 +1,8 @@
 """Left outer joins of a large table to a lookup (dimension) table.
 
 A lookup is broadcast only after its row count has been checked against a
-limit. Beyond the limit the join shuffles, and two kinds of skew are taken
-off the shuffle explicitly:
+row limit and, with an estimated row width, a byte budget. Beyond either the
+join shuffles, and two kinds of skew are taken off the shuffle explicitly:
 
 * rows whose key is NULL can never match, so they skip the join entirely
   instead of all hashing into one reducer;
