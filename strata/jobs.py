@@ -609,3 +609,8 @@ def stream_trend(
         run.params.loaded_at,
         _stream_folder(spark, "trend", landing_dir),
     )
+
+
+def dq_sales_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed sales lines priced far from their product's median price."""
+    return quality.price_outliers(current(spark, source_dir).table("silver", "crm_sales_details"))

@@ -296,3 +296,40 @@ def summary(findings: dict[str, DataFrame]) -> DataFrame:
         F.coalesce("findings", F.lit(0)).cast("bigint").alias("findings"),
         F.coalesce("affected_rows", F.lit(0)).cast("bigint").alias("affected_rows"),
     )
+
+
+# A line's price is an outlier beyond this factor of its product's median price, either way.
+PRICE_OUTLIER_FACTOR = 3
+# Rank accuracy of the approximate median (relative rank error about 1 / accuracy).
+MEDIAN_ACCURACY = 10000
+
+
+def price_outliers(sales: DataFrame, factor: int = PRICE_OUTLIER_FACTOR) -> DataFrame:
+    """Cleansed dated lines whose unit price is more than ``factor`` times, or less than
+    1/``factor`` of, the median unit price of their product.
+
+    The median per product is a quantile sketch (``percentile_approx``) merged
+    across tasks, so memory per product stays bounded however many lines the
+    product has; it is always one of the product's own prices. Medians, one row
+    per product, are then looked up by the lines.
+    """
+    from strata.operators import left_join_lookup
+
+    priced = sales.filter(
+        F.col("sls_order_dt").isNotNull() & F.col("sls_prd_key").isNotNull() & (F.col("sls_price") > 0)
+    )
+    medians = priced.groupBy(F.col("sls_prd_key").alias("_product")).agg(
+        F.percentile_approx("sls_price", 0.5, MEDIAN_ACCURACY).alias("median_price")
+    )
+    joined = left_join_lookup(priced, medians, "sls_prd_key", "_product")
+    ratio = F.col("sls_price").cast("decimal(38,0)") / F.col("median_price").cast("decimal(38,0)")
+    return joined.filter(
+        (F.col("sls_price") > F.col("median_price") * factor) | (F.col("sls_price") * factor < F.col("median_price"))
+    ).select(
+        "sls_ord_num",
+        "sls_prd_key",
+        "sls_order_dt",
+        "sls_price",
+        F.col("median_price").cast("bigint").alias("median_price"),
+        F.round(ratio, 4).cast("decimal(24,4)").alias("price_ratio"),
+    )

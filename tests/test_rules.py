@@ -175,3 +175,27 @@ def test_bronze_integer_rules(spark):
     row = bronze.bronze_sales(raw).collect()[0]
     assert row.sls_ord_num is None and row.sls_cust_id is None and row.sls_order_dt is None
     assert (row.sls_ship_dt, row.sls_due_dt, row.sls_sales, row.sls_quantity, row.sls_price) == (20200101, None, 0, 0, 0)
+
+
+def test_price_outliers_against_brute_force(spark):
+    from strata.plans import quality
+
+    # Invented lines: product A mostly priced 10 with one 40 and one 2; product B all 5.
+    rows = [(f"SO{i}", "A", D(2020, 1, 1 + i % 28), 10) for i in range(20)]
+    rows += [("SO90", "A", D(2020, 2, 1), 40), ("SO91", "A", D(2020, 2, 2), 2), ("SO92", "A", None, 400)]
+    rows += [(f"SB{i}", "B", D(2020, 3, 1), 5) for i in range(5)] + [("SB9", "B", D(2020, 3, 2), None)]
+    sales = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string, sls_order_dt date, sls_price long")
+    got = {(r.sls_ord_num, r.median_price) for r in quality.price_outliers(sales).collect()}
+
+    by_product: dict[str, list[int]] = {}
+    for _, product, day, price in rows:
+        if day is not None and price is not None and price > 0:
+            by_product.setdefault(product, []).append(price)
+    medians = {p: sorted(v)[(len(v) - 1) // 2] for p, v in by_product.items()}
+    expected = {
+        (order, medians[product])
+        for order, product, day, price in rows
+        if day is not None and price is not None and price > 0
+        and (price > 3 * medians[product] or price * 3 < medians[product])
+    }
+    assert got == expected == {("SO90", 10), ("SO91", 10)}
