@@ -45,3 +45,23 @@ def test_lookup_attributes_join_after_aggregation(run):
     plan = _plan(explore.revenue_by_category(run.table("gold", "fact_sales"), run.table("gold", "dim_products")))
     # The fact is aggregated per product key before the category join.
     assert plan.index("BroadcastHashJoin") < plan.rindex("HashAggregate")
+
+
+def test_dense_keys_keep_rows_off_a_single_partition(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators import dense_keys
+
+    df = spark.range(1000).select((F.col("id") * 7 % 1000).alias("v"))
+    plan = dense_keys(df, [F.asc("v")], "k", num_ranges=4)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    # The range-partitioned, numbered rows come from the checkpoint, not recomputed.
+    assert any("Scan ExistingRDD" in line for line in lines)
+    for i, line in enumerate(lines):
+        if "SinglePartition" in line:
+            depth = len(line) - len(line.lstrip(" :+-"))
+            ancestors = [
+                earlier for earlier in lines[:i] if len(earlier) - len(earlier.lstrip(" :+-")) < depth
+            ]
+            # The only single-partition step is the per-range offsets table, which is broadcast.
+            assert any("BroadcastExchange" in a for a in ancestors)
