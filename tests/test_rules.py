@@ -199,3 +199,10 @@ def test_price_outliers_against_brute_force(spark):
         and (price > 3 * medians[product] or price * 3 < medians[product])
     }
     assert got == expected == {("SO90", 10), ("SO91", 10)}
+
+
+def test_country_keeps_carriage_returns_and_non_ascii(spark):
+    # Invented country values as typed in a source system: padding, CR, lower case, accents.
+    df = spark.createDataFrame([(" DE\r",), ("usa",), (" Österreich ",), ("",), ("\r",)], "c string")
+    got = [r.c for r in df.select(standardize_country("c").alias("c")).collect()]
+    assert got == ["DE\r", "United States", "Österreich", "n/a", "\r"]
