@@ -206,3 +206,20 @@ def test_country_keeps_carriage_returns_and_non_ascii(spark):
     df = spark.createDataFrame([(" DE\r",), ("usa",), (" Österreich ",), ("",), ("\r",)], "c string")
     got = [r.c for r in df.select(standardize_country("c").alias("c")).collect()]
     assert got == ["DE\r", "United States", "Österreich", "n/a", "\r"]
+
+
+def test_invalid_sales_dates_profile(spark):
+    from strata.plans import quality
+
+    bronze_rows = spark.createDataFrame(
+        [(19000101, 20500101, 20230132), (18991231, 20500102, None), (4321, -1234567, 4321)],
+        "sls_order_dt int, sls_ship_dt int, sls_due_dt int",
+    )
+    got = {(r.column_name, r.value, r.row_count) for r in quality.invalid_sales_dates(bronze_rows).collect()}
+    assert got == {
+        ("sls_order_dt", 18991231, 1),
+        ("sls_order_dt", 4321, 1),
+        ("sls_ship_dt", 20500102, 1),
+        ("sls_ship_dt", -1234567, 1),
+        ("sls_due_dt", 4321, 1),
+    }
