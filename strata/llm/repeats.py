@@ -15,19 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.arrays import BYTE_CODES, mixed, text_bytes, text_slices, window_hashes
-from strata.sources.storage import ensure_checkpoint_dir
+from strata.llm.arrays import BYTE_CODES, FACTOR, mixed, text_bytes, text_slices, window_hashes
+from strata.llm.settling import settled
 
-#: Bytes of a string that counts as repeated (even), and of the strings hashed for anchors.
+#: Bytes of a string that counts as repeated (even), and of the strings hashed for anchors (8 to 16).
 WIDTH, GRAM = 50, 16
 #: Bytes of a shard, and of the shards that are merged at once.
-SHARD, MERGED = 1 << 18, 1 << 21
-#: Different surroundings of one anchor that are merged at once; those of more common ones are cut into single strings.
-SURROUNDINGS = 10_000
+SHARD, MERGED = 1 << 18, 1 << 20
+#: Documents that may share an anchor. The strings of more common ones become anchors of their own, which deals them out.
+CROWD = 50_000
 #: Ends a text in a shard; no UTF-8 text has this byte.
 END = 0xFF
 FAR = np.iinfo(np.int64).max
@@ -40,11 +41,21 @@ def _least_in_reach(x: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(x[: len(x) - reach + size], x[reach - size :]) if reach > size else x
 
 
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each place on."""
+    words = np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,)) * FACTOR
+    hashes = words[: len(data) - GRAM + 1] ^ (words[GRAM - 8 :] >> np.uint64(29))
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= FACTOR
+    return hashes
+
+
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with one anchor: row, start in the row, number of strings, anchor."""
     if len(data) < WIDTH:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    anchors = _least_in_reach(mixed(window_hashes(BYTE_CODES[data], GRAM)), WIDTH - GRAM + 1)
+    anchors = _least_in_reach(_grams(data), WIDTH - GRAM + 1)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = rows[: len(anchors)] == rows[WIDTH - 1 :]
     cut = np.ones(len(anchors), bool)
@@ -56,18 +67,42 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return rows[starts], starts - offsets[rows[starts]], counts, anchors[starts]
 
 
-def _pairs(text: np.ndarray) -> np.ndarray:
-    return text.astype(np.uint16) << 8 | np.roll(text, -1)
+def _ranked(keys: list[np.ndarray], size: int) -> tuple[list[np.ndarray], int]:
+    """Keys under ``size`` replaced by their ranks among those that occur."""
+    there = np.zeros(size, bool)
+    for k in keys:
+        there[k] = True
+    ranks = np.cumsum(there, dtype=np.int32) - 1
+    return [ranks[k] for k in keys], int(ranks[-1]) + 1
+
 
+def _symbols(shards: list[np.ndarray]) -> list[tuple[int, list[np.ndarray]]]:
+    """Steps (bytes, their codes at every place of every shard) that add up to ``WIDTH`` bytes.
 
-def sorted_shard(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the suffixes start in order of their first ``WIDTH`` bytes, and the two bytes before each."""
-    symbols, order = _pairs(text), np.arange(len(text))
-    for _ in range(WIDTH // 2):
-        order = order - 2
-        order[order < 0] += len(text)
-        order = order[np.argsort(symbols[order], kind="stable")]
-    return order, symbols[order - 2]
+    Several bytes are coded as one 16-bit symbol where the shards have few enough different ones.
+    """
+    def joined(a: tuple, b: tuple, length: int) -> tuple[list[np.ndarray], int]:
+        return _ranked([x * b[1] + np.roll(y, -length) for x, y in zip(a[0], b[0], strict=True)], a[1] * b[1])
+
+    one = _ranked(shards, 256)
+    two = joined(one, one, 1)
+    length, codes = 2, two
+    for more, other in ((2, two), (1, one)):
+        if two[1] * other[1] <= 1 << 24 and (longer := joined(two, other, 2))[1] <= 1 << 16:
+            length, codes = 2 + more, longer
+            break
+    two, codes = ([c.astype(np.uint16) for c in x[0]] for x in (two, codes))
+    return [(length, codes)] * (WIDTH // length) + [(2, two)] * (WIDTH % length // 2)
+
+
+def sorted_shard(size: int, steps: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """Where the suffixes of a shard start, in order of their first ``WIDTH`` bytes."""
+    order = np.arange(size)
+    for length, codes in steps:
+        order = order - length
+        order[order < 0] += size
+        order = order[np.argsort(codes[order], kind="stable")]
+    return order
 
 
 def merged_intervals(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,20 +111,22 @@ def merged_intervals(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     Suffixes in one interval begin with the same ``WIDTH`` bytes. Only the interleave of the
     shards is refined: what comes before a suffix says where the longer suffix belongs.
     """
-    parts = [sorted_shard(text) for text in shards]
-    before = np.concatenate([b for _, b in parts])
+    steps = _symbols(shards)
+    orders = [sorted_shard(len(text), [(n, codes[i]) for n, codes in steps]) for i, text in enumerate(shards)]
+    before = {n: np.concatenate([c[o - n] for c, o in zip(codes, orders, strict=True)]) for n, codes in steps}
     bases = np.cumsum([0, *map(len, shards)])
     interleave = np.repeat(np.arange(len(shards), dtype=np.uint8 if len(shards) <= 256 else np.uint16), np.diff(bases))
-    interval, symbols = np.zeros(len(before), np.int32), np.empty(len(before), np.uint16)
-    for _ in range(WIDTH // 2):
-        symbols[np.argsort(interleave, kind="stable")] = before
+    interval, symbols, place = np.zeros(bases[-1], np.int32), np.empty(bases[-1], np.uint16), np.arange(bases[-1])
+    for n, _ in steps:
+        symbols[place] = before[n]
         order = np.argsort(symbols, kind="stable")
         symbols, interval, interleave = symbols[order], interval[order], interleave[order]
-        ends = np.zeros(len(order), np.int32)
+        ends = np.zeros(len(order), bool)
         ends[1:] = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
         interval = np.cumsum(ends, dtype=np.int32)
-    suffixes = np.empty(len(before), np.int64)
-    suffixes[np.argsort(interleave, kind="stable")] = np.concatenate([o + base for (o, _), base in zip(parts, bases, strict=False)])
+        place = np.argsort(interleave, kind="stable")
+    suffixes = np.empty(bases[-1], np.int64)
+    suffixes[place] = np.concatenate([o + base for o, base in zip(orders, bases, strict=False)])
     return suffixes, interval
 
 
@@ -117,48 +154,115 @@ def earliest_owners(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray,
     return text[at], at - starts[text[at]], counts, least[at]
 
 
-def _runs(texts: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_anchors(texts: DataFrame) -> DataFrame:
+    """``doc_id``, the ``anchors`` that it has in common with another document, and the ``common`` ones among them.
+
+    Anchors travel packed, a part of many documents at a time; what is left is a small share of them.
+    """
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
             for row, data, offsets in text_slices(batch.column("text")):
-                rows, starts, counts, anchors = anchored_runs(data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(rows + row)),
-                     pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int32))], ["anchor", "doc_id", "start", "count"])
+                rows, _, _, anchors = anchored_runs(data, offsets)
+                bucket = (anchors % np.uint64(buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                own, cuts = np.unique(bucket[order], return_index=True)
+                packed = [[part.tobytes() for part in np.split(x[order], cuts[1:])] if len(own) else [] for x in (anchors, ids[row + rows])]
+                yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array(p, pa.binary()) for p in packed)], ["bucket", "anchors", "ids"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def shared(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+            anchors, ids = (np.frombuffer(b"".join(x), np.int64) for x in zip(*held, strict=True))
+            order = np.argsort(anchors)
+            anchors, ids = anchors[order], ids[order]
+            heads = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+            sizes = np.diff(np.append(heads, len(ids)))
+            keep = np.repeat(np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads), sizes)
+            anchors, ids, common = anchors[keep], ids[keep], np.repeat(sizes > CROWD, sizes)[keep]
+            order = np.argsort(ids)
+            own, cuts = np.unique(ids[order], return_index=True)
+            lists = [pa.ListArray.from_arrays(pa.array(np.append(np.cumsum(np.append(0, part[order]))[cuts], part.sum()).astype(np.int32)),
+                                              pa.array(anchors[order][part[order]])) for part in (np.ones(len(ids), bool), common)]
+            return pa.RecordBatch.from_arrays([pa.array(own), *lists], ["doc_id", "anchors", "common"])
+
+        now, held = None, []
+        for batch in batches:
+            for bucket, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if bucket != now and held:
+                    yield shared(held)
+                    held = []
+                now = bucket
+                held.append(packed)
+        if held:
+            yield shared(held)
 
-    return texts.select("doc_id", "text").mapInArrow(run, "anchor long, doc_id long, start int, count int")
+    dealt = texts.mapInArrow(deal, "bucket int, anchors binary, ids binary").repartition("bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(meet, "doc_id long, anchors array<long>, common array<long>").groupBy("doc_id").agg(
+        *(F.flatten(F.collect_list(c)).alias(c) for c in ("anchors", "common")))
 
 
-def _surroundings(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The bytes of every run: ``anchor``, ``doc_id``, ``start``, ``piece``."""
-    listed = runs.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"), F.collect_list("start").alias("starts"),
-                                        F.collect_list("count").alias("counts"))
+def _surroundings(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """The bytes of every run whose anchor is shared: ``anchor``, ``doc_id``, ``start``, ``piece``, and whether the anchor was too ``common``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            data = memoryview(data)
-            for i in range(batch.num_rows):
-                starts, counts = (batch.column(c)[i].values.to_numpy() for c in ("starts", "counts"))
-                at = starts + offsets[i]
-                pieces = [data[a:b] for a, b in zip(at.tolist(), (at + counts + WIDTH - 1).tolist(), strict=True)]
+            for row, data, offsets in text_slices(batch.column("text")):
+                runs = anchored_runs(data, offsets)
+                marks = _marked(runs[3], runs[0])
+                lists = [batch.column(c).slice(row, len(offsets) - 1) for c in ("anchors", "common")]
+                wanted, common = (np.isin(marks, _marked(part.flatten().to_numpy().view(np.uint64), np.repeat(
+                    np.arange(len(part)), part.value_lengths().to_numpy()))) for part in lists)
+                single = _single(data, offsets, *(x[common] for x in runs))
+                runs = [np.concatenate(x) for x in zip([x[wanted & ~common] for x in runs], single, strict=True)]
+                rows, starts, counts, anchors = runs
+                common = np.arange(len(rows)) >= len(rows) - len(single[0])
+                sizes = counts + WIDTH - 1
+                ends = np.concatenate(([0], np.cumsum(sizes)))
+                at = np.arange(ends[-1]) + np.repeat(offsets[rows] + starts - ends[:-1], sizes)
+                pieces = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[at])])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("anchors")[i].values, pa.array(np.full(len(starts), batch.column("doc_id")[i].as_py())),
-                     pa.array(starts), pa.array(pieces, pa.binary())], ["anchor", "doc_id", "start", "piece"])
+                    [pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(rows + row)), pa.array(starts.astype(np.int32)), pieces,
+                     pa.array(common)], ["anchor", "doc_id", "start", "piece", "common"])
+
+    return texts.join(shared, "doc_id").select("doc_id", "text", "anchors", "common").mapInArrow(
+        run, "anchor long, doc_id long, start int, piece binary, common boolean")
+
+
+def _single(data: np.ndarray, offsets: np.ndarray, rows: np.ndarray, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray) -> tuple:
+    """The strings of some runs one by one, each with its own hash as anchor."""
+    if not len(rows):
+        return rows, starts, counts, anchors
+    inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    rows, starts = np.repeat(rows, counts), np.repeat(starts, counts) + inner
+    hashes = mixed(window_hashes(BYTE_CODES[data], WIDTH))
+    return rows, starts, np.ones(len(rows), np.int64), hashes[offsets[rows] + starts]
 
-    return texts.join(listed, "doc_id").select("doc_id", "text", "anchors", "starts", "counts").mapInArrow(
-        run, "anchor long, doc_id long, start int, piece binary")
+
+def _marked(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return mixed(anchors ^ mixed(rows.astype(np.uint64)))
 
 
 def _owners(pieces: DataFrame) -> DataFrame:
     """``anchor``, ``digest`` of a piece, and for runs of strings in it ``skip``, ``count`` and the least ``owner``.
 
-    ``pieces`` are sorted by anchor in each partition; whole anchors are merged together.
+    ``pieces`` are sorted by anchor in each partition; whole anchors are merged together. Where all documents
+    have the same text around an anchor, there is nothing to merge.
     """
 
     def merged(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
-        text, skip, count, owner = earliest_owners(table["piece"].to_pylist(), table["first"].to_numpy())
+        anchors, first = table["anchor"].to_numpy(), table["first"].to_numpy()
+        alone = np.concatenate(([True], anchors[1:] != anchors[:-1], [True]))
+        alone = alone[1:] & alone[:-1]
+        lone, others = np.flatnonzero(alone), np.flatnonzero(~alone)
+        strings = pc.binary_length(table["piece"]).to_numpy()[lone] - WIDTH + 1
+        found = [lone, np.zeros(len(lone), np.int64), strings, first[lone]]
+        if len(others):
+            text, *rest = earliest_owners(table["piece"].take(pa.array(others)).to_pylist(), first[others])
+            found = [np.concatenate(x) for x in zip(found, (others[text], *rest), strict=True)]
+        text, skip, count, owner = found
         needed = owner < table["last"].to_numpy()[text]
         text = pa.array(text[needed])
         return pa.RecordBatch.from_arrays(
@@ -185,13 +289,21 @@ def _owners(pieces: DataFrame) -> DataFrame:
 
 
 def _repeated(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and runs (``start``, ``count``) of strings that also start in an earlier text."""
-    runs = _runs(texts)
-    shared = runs.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    found = _surroundings(texts, runs.join(shared.select("anchor").hint("shuffle_hash"), "anchor", "left_semi"))
-    found = found.withColumn("digest", F.xxhash64("piece"))
-    different = found.groupBy("anchor", "digest", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    owners = _owners(different.repartition("anchor").sortWithinPartitions("anchor"))
+    """``doc_id`` and runs (``start``, ``count``) of strings that also start in an earlier text.
+
+    Small tables are checkpointed between the steps, so that a lost executor costs one step and
+    what a step has shuffled can be deleted after it.
+    """
+    shared = settled(_shared_anchors(texts))
+    found = _surroundings(texts, shared).withColumn("digest", F.xxhash64("piece"))
+
+    def different(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("anchor", "digest", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+
+    pieces = different(found.filter("not common").repartition("anchor"))
+    if not shared.filter("size(common) > 0").isEmpty():  # summed up before they are dealt out
+        pieces = pieces.union(different(found.filter("common")).repartition("anchor"))
+    owners = settled(_owners(pieces.sortWithinPartitions("anchor")))
     at = found.select("anchor", "digest", "doc_id", "start").join(owners, ["anchor", "digest"]).filter("owner < doc_id")
     return at.select("doc_id", (F.col("start") + F.col("skip")).alias("start"), "count")
 
@@ -211,31 +323,24 @@ def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
 
     ``text`` becomes the remaining bytes; with ``as_text`` it stays a string and loses characters that were cut in
     two. Adds ``n_bytes``, ``n_removed`` and ``n_spans`` (stretches removed); other columns pass through, apart
-    from older ones with these names. Strings never span two documents and are judged on the texts as given. A
-    text that an earlier document has in full is removed whole. Null stays null; texts under ``WIDTH`` bytes
+    from older ones with these names. Strings never span two documents and are judged on the texts as given. Null stays null; texts under ``WIDTH`` bytes
     are kept. ``doc_id`` names a text: rows that share one are not compared with each other, and what repeats in
     one of them is cut from all.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    first = texts.filter(F.octet_length("text") >= WIDTH).select("doc_id", F.sha2("text", 256).alias("digest")).groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id")).select("doc_id").distinct().checkpoint()
-    spans = _repeated(texts.join(first, "doc_id", "left_semi"))
+    spans = _repeated(documents.select("doc_id", "text"))
     spans = spans.groupBy("doc_id").agg(F.collect_list("start").alias("__starts"), F.collect_list("count").alias("__counts"))
     added = {"text": T.StringType() if as_text else T.BinaryType(), "n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType()}
     others = [c for c in documents.columns if c not in added]
-    rows = documents.select(*others, "text").join(first.withColumn("__first", F.lit(True)), "doc_id", "left").join(spans, "doc_id", "left")
+    rows = documents.select(*others, "text").join(spans, "doc_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            firsts, starts, counts = (batch.column(c) for c in ("__first", "__starts", "__counts"))
+            starts, counts = batch.column("__starts"), batch.column("__counts")
             kept, spans = [], np.zeros(batch.num_rows, np.int64)
             for i in range(batch.num_rows):
                 text = data[offsets[i] : offsets[i + 1]].tobytes()
-                if len(text) >= WIDTH and not firsts[i].is_valid:
-                    text, spans[i] = b"", 1
-                elif starts[i].is_valid:
+                if starts[i].is_valid:
                     text, spans[i] = _without(text, starts[i].values.to_numpy(), counts[i].values.to_numpy())
                 kept.append(text if batch.column("text")[i].is_valid else None)
             sizes = np.diff(offsets)
@@ -245,4 +350,4 @@ def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
                                              [*others, *added])
 
     schema = T.StructType([*(documents.schema[c] for c in others), *(T.StructField(c, kind) for c, kind in added.items())])
-    return rows.select(*others, "text", "__first", "__starts", "__counts").mapInArrow(run, schema)
+    return rows.select(*others, "text", "__starts", "__counts").mapInArrow(run, schema)
