@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,15 @@ from pyspark.sql import types as T
 MARK = "▁"
 DROPOUT = 0.1
 #: Differently keyed segmentations; a document's key picks one of them.
-VARIANTS = 4
+VARIANTS = 2
 #: Words that a worker remembers, and the longest of them.
-REMEMBERED, LONGEST = 200_000, 48
-DOCUMENTS = 256
-RUNS = re.compile(" *[^ ]+| +")
+REMEMBERED, LONGEST = 300_000, 48
+DOCUMENTS = 512
+#: Words that are cut together.
+TOGETHER = 4096
+#: Comes after every symbol and rank.
+UNKNOWN = (1 << 20) - 1
+RUNS = re.compile("\n| *[^ \n]+| +")
 
 
 def default_model() -> str:
@@ -44,7 +50,16 @@ class Pieces:
         names = [model.id_to_piece(i) for i in range(model.vocab_size())]
         plain = [i for i in range(len(names)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {names[i]: i for i in plain}
-        self.ranks = {names[i]: -model.get_score(i) for i in plain}
+        self.ranks = {names[i]: int(-model.get_score(i)) for i in plain}
+        ordered = sorted(self.ids, key=self.ranks.get)
+        places = {name: i for i, name in enumerate(ordered)}
+        self.ordered_ids, self.ordered_ranks = (np.array([by[name] for name in ordered]) for by in (self.ids, self.ranks))
+        self.chars = np.full(0x110000, UNKNOWN, np.int32)
+        self.chars[[ord(name) for name in ordered if len(name) == 1]] = [places[name] for name in ordered if len(name) == 1]
+        self.chars[[0, ord(" "), ord(MARK)]] = [UNKNOWN - 1, places[MARK], UNKNOWN]
+        pairs = sorted((places[name[:i]] << 20 | places[name[i:]], places[name]) for name in ordered
+                       for i in range(1, len(name)) if name[:i] in places and name[i:] in places)
+        self.pairs, self.joined = np.array(pairs, np.int64).T
         self.bytes = [0] * 256
         self.text = [b""] * len(names)
         for i, name in enumerate(names):
@@ -56,70 +71,108 @@ class Pieces:
 
     def cut(self, word: str, key: int = 0, dropout: float = 0.0) -> list[int]:
         """Ids of a word (spaces before it included); a mark in the text itself becomes bytes."""
-        parts: list[str | None] = [MARK if c == " " else c if c != MARK else "\0" + c for c in word]
-        after = [*range(1, len(parts)), -1]
-        before = [*range(-1, len(parts) - 1)]
-        key = zlib.crc32(word.encode("utf-8", "surrogatepass"), key)
-        ranks, floor = self.ranks, int(dropout * (1 << 32))
-        agenda = [(ranks[p], i, p) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in ranks]
-        heapify(agenda)
+        parts = [*word.replace(" ", MARK)] if MARK not in word else [MARK if c == " " else "\0" + c if c == MARK else c for c in word]
+        rank_of, floor, end = self.ranks.get, int(dropout * (1 << 32)), len(parts)
+        # an entry of the agenda is a rank and a place in one number
+        agenda = [r << 32 | i for i, r in enumerate(map(rank_of, map(add, parts, parts[1:]))) if r is not None]
+        if agenda:
+            key = zlib.crc32(word.encode(), key)
+            before, after = [*range(-1, end)], [*range(1, end + 1)]
+            heapify(agenda)
         while agenda:
-            rank, i, piece = heappop(agenda)
+            entry = heappop(agenda)
+            i = entry & 0xFFFFFFFF
             left, j = parts[i], after[i]
-            if left is None or j < 0 or len(left) + len(parts[j]) != len(piece) or left + parts[j] != piece:
+            if left is None or j == end or rank_of(piece := left + parts[j]) != entry >> 32:
                 continue
-            if floor and ((key ^ (i * 0x9E3779B1) ^ (self.ids[piece] * 0x85EBCA6B)) * 0xC2B2AE35 >> 16) & 0xFFFFFFFF < floor:
+            if floor and ((key ^ entry * 0x85EBCA6B) * 0xC2B2AE35 >> 24) & 0xFFFFFFFF < floor:
                 continue
             parts[i], parts[j] = piece, None
-            after[i] = k = after[j]
-            if k >= 0:
-                before[k] = i
-                if (p := piece + parts[k]) in ranks:
-                    heappush(agenda, (ranks[p], i, p))
-            h = before[i]
-            if h >= 0 and (p := parts[h] + piece) in ranks:
-                heappush(agenda, (ranks[p], h, p))
-        out = []
+            after[i] = j = after[j]
+            before[j] = i
+            if j != end and (r := rank_of(piece + parts[j])) is not None:
+                heappush(agenda, r << 32 | i)
+            j = before[i]
+            if j >= 0 and (r := rank_of(parts[j] + piece)) is not None:
+                heappush(agenda, r << 32 | j)
+        ids, out = self.ids, []
         for p in parts:
-            if p is not None:
-                at = self.ids.get(p)
-                out += [at] if at is not None else [self.bytes[b] for b in p.replace("\0" + MARK, MARK).encode()]
+            if p in ids:
+                out.append(ids[p])
+            elif p is not None:
+                out += [self.bytes[b] for b in p.removeprefix("\0" if len(p) > 1 else "").encode()]
+        return out
+
+    def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Places of the pieces that two symbols make, ``UNKNOWN`` if none."""
+        keys = left.astype(np.int64) << 20 | right
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.joined[at], UNKNOWN).astype(np.int32)
+
+    def cut_many(self, words: list[str], key: int = 0, dropout: float = 0.0) -> dict[str, bytes]:
+        """What :meth:`cut` says about many short words, as bytes: the best merge of every word at a time."""
+        out = {}
+        codes = np.array(words, f"<U{max(map(len, words)) + 1}").view(np.uint32).reshape(len(words), -1)
+        symbols = self.chars[codes]
+        odd = ((symbols == UNKNOWN) | (np.roll(codes, 1, 1) == 32) & (codes == 32)).any(1)
+        for i in np.flatnonzero(odd):
+            out[words[i]] = array("i", self.cut(words[i], key, dropout)).tobytes()
+        rows, symbols = np.flatnonzero(~odd), symbols[~odd]
+        keys = np.array([zlib.crc32(words[i].encode(), key) for i in rows], np.uint64)
+        ranks = np.append(self._merge_ranks(symbols[:, :-1], symbols[:, 1:]), np.full((len(rows), 1), UNKNOWN, np.int32), 1)
+        places, columns, floor = np.arange(symbols.shape[1], dtype=np.int32) + np.zeros_like(symbols), np.arange(symbols.shape[1]), int(dropout * (1 << 32))
+        while len(rows):
+            every, j = np.arange(len(rows)), ranks.argmin(1)
+            best = ranks[every, j]
+            if (done := best == UNKNOWN).any():
+                ids = self.ordered_ids.astype(np.int32)[np.minimum(symbols[done], len(self.ordered_ids) - 1)]
+                for i, row, n in zip(rows[done].tolist(), ids, (symbols[done] < UNKNOWN - 1).sum(1).tolist(), strict=True):
+                    out[words[i]] = row[:n].tobytes()
+                rows, keys, symbols, ranks, places = (x[~done] for x in (rows, keys, symbols, ranks, places))
+                continue
+            entry = self.ordered_ranks[best].astype(np.uint64) << np.uint64(32) | places[every, j].astype(np.uint64)
+            skipped = ((keys ^ entry * np.uint64(0x85EBCA6B)) * np.uint64(0xC2B2AE35) >> np.uint64(24)) & np.uint64(0xFFFFFFFF) < floor
+            ranks[every[skipped], j[skipped]] = UNKNOWN
+            i, j, best = every[~skipped], j[~skipped], best[~skipped]
+            source = np.minimum(columns + (columns > j[:, None]), len(columns) - 1)
+            for x in (symbols, ranks, places):
+                x[i] = np.take_along_axis(x[i], source, 1)
+            symbols[i, j] = best
+            ranks[i, j] = self._merge_ranks(best, symbols[i, j + 1])
+            inner = j > 0
+            i, j = i[inner], j[inner]
+            ranks[i, j - 1] = self._merge_ranks(symbols[i, j - 1], symbols[i, j])
         return out
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.text[i] for i in ids]).decode(errors="replace")[1:]
 
 
-class _Memory(dict):
-    """Ids of words as bytes, cut when first asked for."""
-
-    def __init__(self, pieces: Pieces, key: int, dropout: float, spaced: bool):
-        self.pieces, self.key, self.dropout, self.lead = pieces, key, dropout, "" if spaced else " "
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.pieces.cut(self.lead + word, self.key, self.dropout), np.int32).tobytes()
-        if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class Encoder:
-    """Encodes texts with one seed; keeps what it has learned about words."""
+    """Encodes texts with one seed; remembers the words that it has cut."""
 
     def __init__(self, model: bytes, seed: int = 0, dropout: float = DROPOUT):
-        self.pieces = Pieces(model)
-        keys = [zlib.crc32(f"{seed}:{v}".encode()) for v in range(VARIANTS if dropout else 1)]
-        self.words = [[_Memory(self.pieces, key, dropout, spaced) for spaced in (False, True)] for key in keys]
-
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int32)
-        plain, spaced = self.words[variant % len(self.words)]
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            return np.frombuffer(b"".join(map(spaced.__getitem__, RUNS.findall(" " + text))), np.int32)
-        return np.frombuffer(b"".join(map(plain.__getitem__, text.split(" "))), np.int32)
+        self.pieces, self.dropout = Pieces(model), dropout
+        self.keys = [zlib.crc32(f"{seed}:{v}".encode()) for v in range(VARIANTS if dropout else 1)]
+        self.words: list[dict[str, bytes]] = [{} for _ in self.keys]
+
+    def encode(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
+        """The ids of every text under its variant of the seed."""
+        out = [np.zeros(0, np.int32)] * len(texts)
+        for v, (key, known) in enumerate(zip(self.keys, self.words, strict=True)):
+            own = [i for i, (text, n) in enumerate(zip(texts, variants, strict=True)) if text and n % len(self.keys) == v]
+            split = [RUNS.findall(" " + texts[i]) for i in own]
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = set().union(*split).difference(known)
+            rare = {w: array("i", self.pieces.cut(w, key, self.dropout)).tobytes() for w in new if len(w) > LONGEST or "\0" in w}
+            short = sorted(new.difference(rare), key=len)
+            for start in range(0, len(short), TOGETHER):
+                known |= self.pieces.cut_many(short[start : start + TOGETHER], key, self.dropout)
+            for i, words in zip(own, split, strict=True):
+                ids = [known[w] if w in known else rare[w] for w in words] if rare else map(known.__getitem__, words)
+                out[i] = np.frombuffer(b"".join(ids), np.int32)
+        return out
 
 
 _ENCODERS: dict[tuple, Encoder] = {}
@@ -148,7 +201,7 @@ def encode_documents(documents: DataFrame, model: str | None = None, seed: int =
             for start in range(0, whole.num_rows, DOCUMENTS):
                 batch = whole.slice(start, DOCUMENTS)
                 texts = batch.column("text").to_pylist()
-                ids = [encoder.encode(t or "", v) for t, v in zip(texts, batch.column(batch.num_columns - 1).to_pylist(), strict=True)]
+                ids = encoder.encode([t or "" for t in texts], batch.column(batch.num_columns - 1).to_pylist())
                 lossless = [encoder.pieces.decode(x.tolist()) == (t or "") for t, x in zip(texts, ids, strict=True)]
                 sizes = np.array([len(x) for x in ids], np.int32)
                 missing = np.append([t is None for t in texts], False)

@@ -11,7 +11,7 @@ marks where common prefixes end and so gives the repeated intervals.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ WIDTH, GRAM = 50, 16
 SHARD, MERGED = 1 << 18, 1 << 20
 #: Documents that may share an anchor. The strings of more common ones become anchors of their own, which deals them out.
 CROWD = 50_000
+#: Bits of an anchor that its mark leaves out.
+MARK = np.uint64(32)
 #: Ends a text in a shard; no UTF-8 text has this byte.
 END = 0xFF
 FAR = np.iinfo(np.int64).max
@@ -154,10 +156,33 @@ def earliest_owners(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray,
     return text[at], at - starts[text[at]], counts, least[at]
 
 
+def _packed(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with its part of every column as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    own, cuts = np.unique(bucket[order], return_index=True)
+    parts = [[part.tobytes() for part in np.split(x[order], cuts[1:])] if len(own) else [] for x in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), *(pa.array(p, pa.binary()) for p in parts)], ["bucket", *columns])
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch], combine: Callable[[list[bytes]], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``combine`` makes of the columns of each bucket; rows come in order of buckets."""
+    now, held = None, []
+    for batch in batches:
+        for bucket, *parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if bucket != now and held:
+                yield combine([b"".join(x) for x in zip(*held, strict=True)])
+                held = []
+            now = bucket
+            held.append(parts)
+    if held:
+        yield combine([b"".join(x) for x in zip(*held, strict=True)])
+
+
 def _shared_anchors(texts: DataFrame) -> DataFrame:
-    """``doc_id``, the ``anchors`` that it has in common with another document, and the ``common`` ones among them.
+    """``doc_id``, ``marks`` of the anchors that it has in common with another document, and the ``common`` ones among them.
 
-    Anchors travel packed, a part of many documents at a time; what is left is a small share of them.
+    Anchors travel packed: first by anchor, to see which are shared, then those by document. A mark is
+    a part of the anchor that tells it apart from others in its document; a wrong guess only costs time.
     """
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -166,41 +191,32 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
             ids = batch.column("doc_id").to_numpy()
             for row, data, offsets in text_slices(batch.column("text")):
                 rows, _, _, anchors = anchored_runs(data, offsets)
-                bucket = (anchors % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                own, cuts = np.unique(bucket[order], return_index=True)
-                packed = [[part.tobytes() for part in np.split(x[order], cuts[1:])] if len(own) else [] for x in (anchors, ids[row + rows])]
-                yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array(p, pa.binary()) for p in packed)], ["bucket", "anchors", "ids"])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shared(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-            anchors, ids = (np.frombuffer(b"".join(x), np.int64) for x in zip(*held, strict=True))
-            order = np.argsort(anchors)
-            anchors, ids = anchors[order], ids[order]
-            heads = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
-            sizes = np.diff(np.append(heads, len(ids)))
-            keep = np.repeat(np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads), sizes)
-            anchors, ids, common = anchors[keep], ids[keep], np.repeat(sizes > CROWD, sizes)[keep]
-            order = np.argsort(ids)
-            own, cuts = np.unique(ids[order], return_index=True)
-            lists = [pa.ListArray.from_arrays(pa.array(np.append(np.cumsum(np.append(0, part[order]))[cuts], part.sum()).astype(np.int32)),
-                                              pa.array(anchors[order][part[order]])) for part in (np.ones(len(ids), bool), common)]
-            return pa.RecordBatch.from_arrays([pa.array(own), *lists], ["doc_id", "anchors", "common"])
-
-        now, held = None, []
-        for batch in batches:
-            for bucket, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if bucket != now and held:
-                    yield shared(held)
-                    held = []
-                now = bucket
-                held.append(packed)
-        if held:
-            yield shared(held)
+                yield _packed(anchors % np.uint64(buckets), anchors=anchors, ids=ids[row + rows])
+
+    def shared(columns: list[bytes]) -> pa.RecordBatch:
+        anchors, ids = (np.frombuffer(x, t) for x, t in zip(columns, (np.uint64, np.int64), strict=True))
+        order = np.argsort(anchors)
+        anchors, ids = anchors[order], ids[order]
+        heads = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+        sizes = np.diff(np.append(heads, len(ids)))
+        keep = np.repeat(np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads), sizes)
+        ids = ids[keep]
+        return _packed(mixed(ids.view(np.uint64)) % np.uint64(buckets), ids=ids, marks=(anchors[keep] >> MARK).astype(np.uint32),
+                       common=np.repeat(sizes > CROWD, sizes)[keep])
+
+    def listed(columns: list[bytes]) -> pa.RecordBatch:
+        ids, marks, common = (np.frombuffer(x, t) for x, t in zip(columns, (np.int64, np.int32, bool), strict=True))
+        order = np.argsort(ids)
+        own, cuts = np.unique(ids[order], return_index=True)
+        marks, common = marks[order], common[order]
+        lists = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(part))[np.append(cuts, len(ids))].astype(np.int32)), pa.array(marks[part]))
+                 for part in (np.ones(len(ids), bool), common)]
+        return pa.RecordBatch.from_arrays([pa.array(own), *lists], ["doc_id", "marks", "common"])
 
     dealt = texts.mapInArrow(deal, "bucket int, anchors binary, ids binary").repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(meet, "doc_id long, anchors array<long>, common array<long>").groupBy("doc_id").agg(
-        *(F.flatten(F.collect_list(c)).alias(c) for c in ("anchors", "common")))
+    met = dealt.mapInArrow(lambda batches: _by_bucket(batches, shared), "bucket int, ids binary, marks binary, common binary")
+    return met.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda batches: _by_bucket(batches, listed), "doc_id long, marks array<int>, common array<int>")
 
 
 def _surroundings(texts: DataFrame, shared: DataFrame) -> DataFrame:
@@ -210,10 +226,10 @@ def _surroundings(texts: DataFrame, shared: DataFrame) -> DataFrame:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
                 runs = anchored_runs(data, offsets)
-                marks = _marked(runs[3], runs[0])
-                lists = [batch.column(c).slice(row, len(offsets) - 1) for c in ("anchors", "common")]
-                wanted, common = (np.isin(marks, _marked(part.flatten().to_numpy().view(np.uint64), np.repeat(
-                    np.arange(len(part)), part.value_lengths().to_numpy()))) for part in lists)
+                marks = runs[0].astype(np.uint64) << np.uint64(32) | runs[3] >> MARK
+                lists = [batch.column(c).slice(row, len(offsets) - 1) for c in ("marks", "common")]
+                wanted, common = (np.isin(marks, np.repeat(np.arange(len(part), dtype=np.uint64) << np.uint64(32), part.value_lengths().to_numpy())
+                                          | part.flatten().to_numpy().view(np.uint32)) for part in lists)
                 single = _single(data, offsets, *(x[common] for x in runs))
                 runs = [np.concatenate(x) for x in zip([x[wanted & ~common] for x in runs], single, strict=True)]
                 rows, starts, counts, anchors = runs
@@ -226,7 +242,7 @@ def _surroundings(texts: DataFrame, shared: DataFrame) -> DataFrame:
                     [pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(rows + row)), pa.array(starts.astype(np.int32)), pieces,
                      pa.array(common)], ["anchor", "doc_id", "start", "piece", "common"])
 
-    return texts.join(shared, "doc_id").select("doc_id", "text", "anchors", "common").mapInArrow(
+    return texts.join(shared, "doc_id").select("doc_id", "text", "marks", "common").mapInArrow(
         run, "anchor long, doc_id long, start int, piece binary, common boolean")
 
 
@@ -240,10 +256,6 @@ def _single(data: np.ndarray, offsets: np.ndarray, rows: np.ndarray, starts: np.
     return rows, starts, np.ones(len(rows), np.int64), hashes[offsets[rows] + starts]
 
 
-def _marked(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return mixed(anchors ^ mixed(rows.astype(np.uint64)))
-
-
 def _owners(pieces: DataFrame) -> DataFrame:
     """``anchor``, ``digest`` of a piece, and for runs of strings in it ``skip``, ``count`` and the least ``owner``.
 
@@ -295,16 +307,17 @@ def _repeated(texts: DataFrame) -> DataFrame:
     what a step has shuffled can be deleted after it.
     """
     shared = settled(_shared_anchors(texts))
-    found = _surroundings(texts, shared).withColumn("digest", F.xxhash64("piece"))
+    found = _surroundings(texts, shared)
 
     def different(pieces: DataFrame) -> DataFrame:
-        return pieces.groupBy("anchor", "digest", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        return pieces.groupBy("anchor", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
 
-    pieces = different(found.filter("not common").repartition("anchor"))
+    pieces = different(found.filter("not common").select("anchor", "piece", "doc_id").repartition("anchor"))
     if not shared.filter("size(common) > 0").isEmpty():  # summed up before they are dealt out
         pieces = pieces.union(different(found.filter("common")).repartition("anchor"))
-    owners = settled(_owners(pieces.sortWithinPartitions("anchor")))
-    at = found.select("anchor", "digest", "doc_id", "start").join(owners, ["anchor", "digest"]).filter("owner < doc_id")
+    digest = F.xxhash64("piece").alias("digest")
+    owners = settled(_owners(pieces.select("*", digest).sortWithinPartitions("anchor")))
+    at = found.select("anchor", digest, "doc_id", "start").join(owners, ["anchor", "digest"]).filter("owner < doc_id")
     return at.select("doc_id", (F.col("start") + F.col("skip")).alias("start"), "count")
 
 
