@@ -7,7 +7,7 @@ parameters come from the session so every job of a run agrees on them:
 * ``strata.loadedAt`` - load stamp of silver rows (yyyy-MM-dd HH:mm:ss);
   default: midnight of the reporting date.
 * ``strata.warehouseRoot`` - where the layer tables are stored; default:
-  ``<spark.sql.warehouse.dir>/strata``.
+  ``strata/warehouse`` in the shared checkpoint folder.
 
 Jobs that publish a table rewrite it (and bring what it reads up to date).
 Queries bring the warehouse up to date - a no-op when every table is
@@ -50,7 +50,7 @@ def run_params(spark: SparkSession) -> RunParams:
 
 
 def warehouse_for(spark: SparkSession) -> Warehouse:
-    """The warehouse at ``strata.warehouseRoot``, or under the session's warehouse directory."""
+    """The warehouse at ``strata.warehouseRoot``, or in the session's shared checkpoint folder."""
     root = spark.conf.get("strata.warehouseRoot", None)
     return Warehouse(spark, root) if root else Warehouse.default(spark)
 
@@ -222,14 +222,14 @@ def warehouse_resume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored tables of the bronze, silver and gold namespaces, once the warehouse is current."""
-    current(spark, source_dir)
+    current(spark, source_dir).register()
     return dictionary.warehouse_tables(spark)
 
 
-def warehouse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns of the stored warehouse tables with position, type and nullability."""
-    current(spark, source_dir)
-    return dictionary.warehouse_columns(spark)
+def warehouse_columns(spark: SparkSession, source_dir: str, table_name: str | None = None) -> DataFrame:
+    """Columns of the stored warehouse tables, or of one, with position, type and nullability."""
+    current(spark, source_dir).register()
+    return dictionary.warehouse_columns(spark, table_name=table_name)
 
 
 # -- exploration ------------------------------------------------------------------

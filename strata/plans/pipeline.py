@@ -88,6 +88,8 @@ class WarehouseRun:
         self.params = params
         self.steps = self._steps()
         self._fingerprints: dict[tuple[str, str], str] = {}
+        # Tables with rows that came in batches; only a job that rewrites the table itself may drop those.
+        self._appended: dict[tuple[str, str], str] = {}
 
     # -- job graph ---------------------------------------------------------------
     def _steps(self) -> dict[tuple[str, str], Step]:
@@ -154,6 +156,8 @@ class WarehouseRun:
 
     def fingerprint(self, layer: str, name: str) -> str:
         key = (layer, name)
+        if key in self._appended:
+            return self._appended[key]
         if key not in self._fingerprints:
             step = self.steps[key]
             upstream = [
@@ -203,6 +207,8 @@ class WarehouseRun:
             stack.extend(self.steps[key].inputs)
         force = set() if resume else set(targets)
         state = wh.state()
+        self._fingerprints = {}
+        self._appended = {k: fp for k, (event, fp) in state.items() if event == "done" and "+" in fp and k not in force}
         rewritten: set[tuple[str, str]] = set()
         plan: list[list[tuple[str, str]]] = []
         for layer in ("bronze", "silver", "gold"):
@@ -213,7 +219,7 @@ class WarehouseRun:
                     continue
                 if (
                     key in force
-                    or any(i in rewritten for i in step.inputs)
+                    or (key not in self._appended and any(i in rewritten for i in step.inputs))
                     or state.get(key) != ("done", self.fingerprint(*key))
                 ):
                     todo.append(key)
@@ -228,7 +234,7 @@ class WarehouseRun:
                 + [(k[0], k[1], "started", "") for k in todo]
             )
             for key in todo:
-                wh.write_rows(self.frame(*key), key[0], key[1], "overwrite")
+                wh.write_rows(self.frame(*key), key[0], key[1])
             finished = todo
         if finished:
             wh.log_events([(k[0], k[1], "done", self.fingerprint(*k)) for k in finished])
@@ -238,6 +244,11 @@ class WarehouseRun:
         """A stored table of this warehouse."""
         return self.warehouse.table(layer, name)
 
+    def register(self) -> None:
+        """Make every table of the run known to the session's catalog."""
+        for layer, name in self.steps:
+            self.warehouse.register(layer, name)
+
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:
         """(layer, table_name, row_count) of stored tables, counted by Spark."""
         parts = [

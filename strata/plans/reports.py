@@ -74,7 +74,7 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> D
 
 def _unit_price(sales: F.Column, quantity: F.Column) -> F.Column:
     # Exact per-line price as a decimal; zero quantities are skipped.
-    return F.when(quantity != 0, sales.cast("decimal(20,0)") / quantity.cast("decimal(10,0)"))
+    return F.when(quantity != 0, sales.cast("decimal(38,18)") / quantity.cast("decimal(10,0)"))
 
 
 def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date) -> DataFrame:

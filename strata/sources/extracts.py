@@ -8,6 +8,7 @@ raw layout of ``strata.schemas.RAW``; CSV fields bind by position.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -82,6 +83,13 @@ def row_text(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def _contents(spark: SparkSession, paths: list[str]) -> str:
+    """A summary of the files under some paths by name, length and time; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    facts = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(tuple(files.agg(F.count("*"), F.sum(facts)).first()))
+
+
 @dataclass(frozen=True)
 class Sources:
     """Where the six raw extracts come from, and an identity for freshness checks."""
@@ -103,7 +111,10 @@ class Sources:
                 *schemas.column_names(schemas.RAW[name])
             )
 
-        ident = hashlib.sha1(f"parquet:{folder}:{','.join(names)}".encode()).hexdigest()
+        paths = [f"{folder}/{name}.parquet" for name in names]
+        counts = [spark.read.parquet(path).groupBy().count() for path in paths]
+        rows = [r[0] for r in reduce(DataFrame.unionAll, counts).collect()] if counts else []
+        ident = hashlib.sha1(f"parquet:{folder}:{','.join(names)}:{sorted(rows)}:{_contents(spark, paths)}".encode()).hexdigest()
         return Sources({n: loader(n) for n in names}, ident)
 
     @staticmethod
@@ -114,6 +125,6 @@ class Sources:
             return lambda: read_csv_extract(spark, path, name)
 
         ident = hashlib.sha1(
-            ("csv:" + ";".join(f"{k}={v}" for k, v in sorted(paths.items()))).encode()
+            ("csv:" + ";".join(f"{k}={v}" for k, v in sorted(paths.items())) + _contents(spark, list(paths.values()))).encode()
         ).hexdigest()
         return Sources({n: loader(n, p) for n, p in paths.items()}, ident)

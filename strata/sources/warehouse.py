@@ -1,15 +1,15 @@
 """The warehouse: bronze, silver and gold namespaces of Parquet tables.
 
-Every table is stored at ``<root>/<layer>/<table>`` and registered in the
-session catalog as ``<layer>.<table>``. Each write is recorded in a small
-write log (``<root>/_log``): a ``started`` event before the data is touched
-and a ``done`` event with the table's fingerprint after the write committed.
-A table whose latest event is not ``done`` with the expected fingerprint is
-incomplete or stale; this is how a stopped run is resumed.
+Every build of a table gets a folder of its own, ``<root>/<layer>/<table>/<build>``, and finished files are
+never changed: results read from an earlier build stay valid, and several jobs can share a warehouse. The
+write log (``<root>/_log``, one folder per entry) says which build is the latest finished one: a ``started``
+event before the data is written, a ``done`` event with fingerprint and folder after it, and a ``batch`` event
+for rows that were appended since. Old builds are left in place; delete them when no job reads them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import time
 import uuid
@@ -19,23 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from strata.sources.storage import checkpoint_root
+
 LAYERS = ("bronze", "silver", "gold")
 
-_LOG_SCHEMA = "seq bigint, run_id string, layer string, table_name string, event string, fingerprint string"
+_LOG_SCHEMA = "seq bigint, run_id string, layer string, table_name string, event string, fingerprint string, folder string"
 _counter = itertools.count()
 
-# Catalog entries this process registered or verified: (session, layer, table) -> location.
-_known_locations: dict[tuple[int, str, str], str] = {}
-
-
-def _same_path(a: str | None, b: str) -> bool:
-    def norm(p: str) -> str:
-        for prefix in ("file://", "file:"):
-            if p.startswith(prefix):
-                p = p[len(prefix):]
-        return "/" + p.strip("/")
-
-    return a is not None and norm(a) == norm(b)
+# Catalog entries this process registered: (session, layer, table) -> folder.
+_registered: dict[tuple[int, str, str], str] = {}
 
 
 class Warehouse:
@@ -45,11 +37,12 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = uuid.uuid4().hex
+        self._builds: dict[tuple[str, str], str] = {}
 
     @staticmethod
     def default(spark: SparkSession) -> Warehouse:
-        """A warehouse rooted in the session's warehouse directory."""
-        return Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/strata")
+        """A warehouse in the storage that the session's executors share."""
+        return Warehouse(spark, checkpoint_root(spark).rstrip("/") + "/strata/warehouse")
 
     # -- catalog -----------------------------------------------------------------
     def create_namespaces(self, layers: Iterable[str] = LAYERS) -> None:
@@ -63,59 +56,50 @@ class Warehouse:
     def qualified(layer: str, name: str) -> str:
         return f"`{layer}`.`{name}`"
 
-    def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{layer}.{name}")
-
-    def _location(self, layer: str, name: str) -> str | None:
-        rows = (
-            self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
-            .filter(F.col("col_name") == "Location")
-            .collect()
-        )
-        return rows[0]["data_type"] if rows else None
+    def stored(self, layer: str, name: str) -> bool:
+        """Whether a finished build of the table is known."""
+        if (layer, name) not in self._builds:
+            self.state()
+        return (layer, name) in self._builds
 
     def table(self, layer: str, name: str) -> DataFrame:
-        """Read a stored table, (re)registering it in this session's catalog if needed.
-
-        The catalog entry must point at this warehouse's copy: another
-        warehouse root in the same session registers the same names.
-        """
-        qualified = self.qualified(layer, name)
-        known = (id(self.spark), layer, name)
-        path = self.path(layer, name)
-        if self.exists(layer, name) and (
-            _known_locations.get(known) == path or _same_path(self._location(layer, name), path)
-        ):
-            self.spark.catalog.refreshTable(f"{layer}.{name}")
-        else:
+        """The rows of the table's latest build that this warehouse object has written or seen in the log."""
+        if not self.stored(layer, name):
+            raise LookupError(f"{layer}.{name} has not been built in {self.root}")
+        self.register(layer, name)
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(self._builds[layer, name])
+
+    def register(self, layer: str, name: str) -> None:
+        """Point the session's catalog entry at the latest build; the files are not touched."""
+        folder, entry = self._builds[layer, name], (id(self.spark), layer, name)
+        if _registered.get(entry) != folder or not self.spark.catalog.tableExists(f"{layer}.{name}"):
             self.create_namespaces([layer])
-            # Dropping an external table removes only its catalog entry, never its files.
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-        _known_locations[known] = path
-        return self.spark.table(f"{layer}.{name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+            self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'")
+            _registered[entry] = folder
 
     # -- writes ------------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str, fingerprint: str = "") -> None:
         """Replace a table's contents, logged so an interrupted write is detected."""
         self.log([(layer, name)], "started")
-        self.write_rows(df, layer, name, "overwrite")
+        self.write_rows(df, layer, name)
         self.log([(layer, name)], "done", {(layer, name): fingerprint})
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Add rows to a table; columns are matched by name."""
-        self.write_rows(df, layer, name, "append")
-
-    def write_rows(self, df: DataFrame, layer: str, name: str, mode: str) -> None:
-        """Write without touching the log (use ``overwrite``/``append`` normally)."""
-        self.create_namespaces([layer])
-        (
-            df.write.mode(mode)
-            .format("parquet")
-            .option("path", self.path(layer, name))
-            .saveAsTable(f"{layer}.{name}")
-        )
-        _known_locations[(id(self.spark), layer, name)] = self.path(layer, name)
+    def append(self, df: DataFrame, layer: str, name: str, batch: str | None = None) -> None:
+        """Add rows to a table, matched by name; a ``batch`` that is appended again replaces itself."""
+        batch = batch or uuid.uuid4().hex
+        columns = self.table(layer, name).columns
+        part = hashlib.sha1(batch.encode()).hexdigest()
+        df.select(columns).write.mode("overwrite").parquet(f"{self._builds[layer, name]}/{part}")
+        self.log([(layer, name)], "batch", {(layer, name): batch})
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+            self.spark.catalog.refreshTable(f"{layer}.{name}")
+
+    def write_rows(self, df: DataFrame, layer: str, name: str) -> None:
+        """Write a new build without logging it (use ``overwrite`` normally)."""
+        folder = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{folder}/rows")
+        self._builds[layer, name] = folder
 
     # -- write log ---------------------------------------------------------------
     def log(
@@ -131,25 +115,50 @@ class Warehouse:
         """Append (layer, table_name, event, fingerprint) events in one small write, in order."""
         base = time.time_ns()
         rows = [
-            (base + i * 1000 + next(_counter) % 1000, self.run_id, layer, name, event, fingerprint)
+            (base + i * 1000 + next(_counter) % 1000, self.run_id, layer, name, event, fingerprint,
+             self._builds.get((layer, name)) if event == "done" else None)
             for i, (layer, name, event, fingerprint) in enumerate(events)
         ]
         if rows:
-            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(
-                f"{self.root}/_log"
-            )
+            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.json(f"{self.root}/_log/{uuid.uuid4().hex}")
+
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").json(f"{self.root}/_log")
+
+    def has_batch(self, layer: str, name: str, batch: str) -> bool:
+        """Whether a batch was logged for the table."""
+        try:
+            return not self._log().filter(
+                (F.col("layer") == layer) & (F.col("table_name") == name) & (F.col("event") == "batch") & (F.col("fingerprint") == batch)
+            ).isEmpty()
+        except AnalysisException:
+            return False
 
     def state(self) -> dict[tuple[str, str], tuple[str, str]]:
-        """Latest (event, fingerprint) per table, from the write log."""
+        """Latest (event, fingerprint) per table, from the write log.
+
+        A ``+`` in the fingerprint says that the table holds rows which came in batches.
+        """
+        is_done, is_batch = F.col("event") == "done", F.col("event") == "batch"
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log")
-            latest = log.groupBy("layer", "table_name").agg(
-                F.max_by(F.struct("event", "fingerprint"), "seq").alias("last")
-            )
-            rows = latest.collect()
+            rows = self._log().groupBy("layer", "table_name").agg(
+                F.max_by("event", F.when(~is_batch, F.col("seq"))).alias("event"),
+                F.max_by(F.struct("seq", "fingerprint", "folder"), F.when(is_done, F.col("seq"))).alias("done"),
+                F.collect_list(F.when(is_batch, F.struct("seq", "fingerprint"))).alias("batches"),
+            ).collect()
         except AnalysisException:
             return {}
-        return {(r["layer"], r["table_name"]): (r["last"]["event"], r["last"]["fingerprint"]) for r in rows}
+        out = {}
+        for r in rows:
+            fingerprint = ""
+            if r["done"] and r["done"]["folder"]:
+                self._builds[r["layer"], r["table_name"]] = r["done"]["folder"]
+                fingerprint = r["done"]["fingerprint"] or ""
+                later = sorted({b["fingerprint"] for b in r["batches"] if b["seq"] > r["done"]["seq"]})
+                if later:
+                    fingerprint += "+" + hashlib.sha1("|".join(later).encode()).hexdigest()
+            out[r["layer"], r["table_name"]] = (r["event"] or "batch", fingerprint)
+        return out
 
     def is_current(self, layer: str, name: str, fingerprint: str, state=None) -> bool:
         """True when the table's last write finished with this fingerprint."""

@@ -1,14 +1,11 @@
 """Streaming loads into silver: sales lines appended, customer records upserted.
 
-Both run through ``foreachBatch`` and commit each micro-batch exactly once:
-a batch's writes are followed by a ``batch`` event in the warehouse write log
-carrying the query folder and batch id, and a batch whose event is already
-logged is skipped when Spark replays it after a failure. The sales load
-replaces the target table on the first batch of a fresh checkpoint and
-appends afterwards; the customer upsert keeps its merge state in the query
-folder and publishes the cleansed table at the end of each run. Because the
-write log then shows the table as not loaded by the batch pipeline, a later
-resumed warehouse run rebuilds it and everything downstream.
+Both run through ``foreachBatch``. The rows of a sales batch go to a folder named
+by stream and batch, so a batch that Spark replays after a failure replaces itself
+instead of being added twice. The customer upsert keeps its merge state in
+the query folder, starting from the customers already loaded, and publishes
+the cleansed table at the end of each run. Queries keep rows that came by a stream;
+only a job that rewrites the table itself drops them.
 """
 
 from __future__ import annotations
@@ -29,20 +26,6 @@ def _marker(folder: str, batch_id: int) -> str:
     return f"{folder}#{batch_id}"
 
 
-def _committed(warehouse: Warehouse, layer: str, name: str, marker: str) -> bool:
-    spark = warehouse.spark
-    try:
-        log = spark.read.schema(
-            "seq bigint, run_id string, layer string, table_name string, event string, fingerprint string"
-        ).json(f"{warehouse.root}/_log")
-    except AnalysisException:
-        return False
-    hit = log.filter(
-        (F.col("layer") == layer) & (F.col("table_name") == name) & (F.col("event") == "batch") & (F.col("fingerprint") == marker)
-    )
-    return bool(hit.limit(1).count())
-
-
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -50,12 +33,9 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 def _published(warehouse: Warehouse, layer: str, name: str, ddl: str) -> DataFrame:
     """The target table; an empty one when no batch has arrived yet."""
-    try:
-        return warehouse.table(layer, name)
-    except AnalysisException:
-        spark = warehouse.spark
-        warehouse.write_rows(spark.createDataFrame([], ddl), layer, name, "overwrite")
-        return warehouse.table(layer, name)
+    if not warehouse.stored(layer, name):
+        warehouse.overwrite(warehouse.spark.createDataFrame([], ddl), layer, name, "stream+")
+    return warehouse.table(layer, name)
 
 
 def stream_sales_to_silver(
@@ -74,19 +54,14 @@ def stream_sales_to_silver(
     ended. Returns the silver table.
     """
     layer, name = "silver", "crm_sales_details"
-    warehouse.create_namespaces([layer])
+    _published(warehouse, layer, name, schemas.SILVER[name])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         marker = _marker(folder, batch_id)
-        if _committed(warehouse, layer, name, marker):
+        if warehouse.has_batch(layer, name, marker):
             return
         rows = silver.silver_sales(bronze.bronze_sales(batch), loaded_at)
-        if batch_id == 0:
-            warehouse.log([(layer, name)], "started")
-            warehouse.write_rows(rows, layer, name, "overwrite")
-        else:
-            warehouse.write_rows(rows, layer, name, "append")
-        warehouse.log([(layer, name)], "batch", {(layer, name): marker})
+        warehouse.append(rows, layer, name, marker)
 
     _run(raw_stream.writeStream.foreachBatch(process), f"{folder}/checkpoint")
     return _published(warehouse, layer, name, schemas.SILVER["crm_sales_details"])
@@ -131,14 +106,16 @@ def stream_customers_upsert(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         marker = _marker(folder, batch_id)
-        if _committed(warehouse, layer, name, marker):
+        if warehouse.has_batch(layer, name, marker):
             return
-        incoming = bronze.bronze_customers(batch).filter(F.col("cst_id").isNotNull()).withColumn("_bucket", _bucket())
+        incoming, previous = bronze.bronze_customers(batch), current_winners()
+        if previous is None and warehouse.stored("bronze", name):
+            incoming = warehouse.table("bronze", name).unionByName(incoming)
+        incoming = incoming.filter(F.col("cst_id").isNotNull()).withColumn("_bucket", _bucket())
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         if not touched:
             warehouse.log([(layer, name)], "batch", {(layer, name): marker})
             return
-        previous = current_winners()
         merged_input = incoming if previous is None else previous.filter(F.col("_bucket").isin(touched)).unionByName(
             incoming
         )
@@ -158,7 +135,5 @@ def stream_customers_upsert(
     winners = current_winners()
     if winners is None:
         return _published(warehouse, layer, name, schemas.SILVER["crm_cust_info"])
-    warehouse.log([(layer, name)], "started")
-    warehouse.write_rows(silver.cleanse_customer_columns(winners.drop("_bucket"), loaded_at), layer, name, "overwrite")
-    warehouse.log([(layer, name)], "batch", {(layer, name): f"{folder}#published"})
+    warehouse.overwrite(silver.cleanse_customer_columns(winners.drop("_bucket"), loaded_at), layer, name, f"stream+{folder}")
     return warehouse.table(layer, name)

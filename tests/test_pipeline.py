@@ -58,7 +58,7 @@ def test_stopped_run_resumes_to_a_clean_refresh(spark, scratch, odd_dir):
     # Stop in the middle of the fact: half its rows written, no completion logged.
     wh.log([("gold", "fact_sales")], "started")
     half = run.frame("silver", "crm_sales_details").limit(10)
-    wh.write_rows(half.select(*[F.lit(None).cast("string").alias("order_number")]), "gold", "fact_sales", "overwrite")
+    wh.write_rows(half.select(*[F.lit(None).cast("string").alias("order_number")]), "gold", "fact_sales")
     resumed = WarehouseRun(sources, wh, PARAMS)
     resumed.run(resume=True)
     assert _snapshot(resumed) == expected
@@ -130,7 +130,7 @@ def test_resume_rewrites_everything_downstream_of_a_stale_table(spark, scratch,
     # An interrupted rewrite of the product dimension: started, never finished.
     wh.log([("gold", "dim_products")], "started")
     run.run(resume=True, report=False)
-    done = spark.read.json(f"{wh.root}/_log").filter("event = 'done'").groupBy("layer", "table_name").count()
+    done = spark.read.option("recursiveFileLookup", "true").json(f"{wh.root}/_log").filter("event = 'done'").groupBy("layer", "table_name").count()
     rewritten = {(r.layer, r.table_name) for r in done.collect() if r["count"] == 2}
     assert rewritten == {
         ("gold", "dim_products"),
@@ -150,3 +150,48 @@ def test_two_warehouse_roots_in_one_session_stay_apart(spark, scratch, data_root
     raw = Sources.parquet_dir(spark, f"{data_root}/sf0.001").read("crm_sales_details").count()
     assert small.table("bronze", "crm_sales_details").count() == raw
     assert larger.table("bronze", "crm_sales_details").count() != raw
+
+
+def test_results_survive_a_rebuild_and_a_changed_extract_is_noticed(spark, scratch, data_root):
+    import shutil
+
+    folder, wh = f"{scratch}/extracts", Warehouse(spark, f"{scratch}/rebuilt")
+    shutil.copytree(f"{data_root}/sf0.001", folder)
+
+    def sales():
+        run = WarehouseRun(Sources.parquet_dir(spark, folder), wh, PARAMS)
+        run.run([("gold", "fact_sales")], resume=True, report=False)
+        return run.table("gold", "fact_sales")
+
+    before = sales()
+    lines = before.count()
+    fewer = spark.read.parquet(f"{folder}/crm_sales_details.parquet").limit(100).toPandas()
+    fewer.to_parquet(f"{folder}/crm_sales_details.parquet")
+    assert sales().count() < lines
+    assert before.count() == lines
+
+
+def test_queries_keep_appended_rows(spark, scratch, data_root):
+    wh, sources = Warehouse(spark, f"{scratch}/appended"), Sources.parquet_dir(spark, f"{data_root}/sf0.001")
+    WarehouseRun(sources, wh, PARAMS).run(report=False)
+    silver = wh.table("silver", "crm_sales_details")
+    lines = silver.count()
+    for _ in range(2):  # the second time the batch replaces itself
+        wh.append(silver.limit(10), "silver", "crm_sales_details", "batch")
+    later = WarehouseRun(sources, Warehouse(spark, wh.root), PARAMS)
+    later.run(resume=True, report=False)
+    assert later.table("silver", "crm_sales_details").count() == lines + 10
+    assert later.table("gold", "fact_sales").count() >= lines + 10
+
+
+def test_average_selling_price_rounds_the_exact_mean(spark):
+    import datetime as dt
+
+    from strata.plans import reports
+
+    # 19 lines of 1/3 and one of 2/3 have a mean of 0.35, which rounds to the even 0.4.
+    lines = [(f"SO{i}", 1, 1, dt.date(2024, 1, 1), 1 if i else 2, 3, 1) for i in range(20)]
+    fact = spark.createDataFrame(lines, "order_number string, product_key bigint, customer_key bigint, order_date date, "
+                                        "sales_amount bigint, quantity int, price bigint")
+    products = spark.createDataFrame([(1, "p", "c", "s", 1)], "product_key bigint, product_name string, category string, subcategory string, cost bigint")
+    assert reports.report_products(fact, products, dt.date(2024, 7, 1)).first()["avg_selling_price"] == 0.4
