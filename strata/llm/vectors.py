@@ -76,8 +76,22 @@ def _entries(vectors: DataFrame, width: int) -> DataFrame:
         F.xxhash64("label", F.size("vector"), "table", "chunk").alias("bucket"), "table", "label", "node", "copies", "vector", "chunks")
 
 
+def least_joined(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places, the least place that the given links lead to, itself included."""
+    root = np.arange(size)
+    while True:
+        a, b = root[left], root[right]
+        if (a == b).all():
+            return root
+        low = np.minimum(a, b)
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _compared(key: tuple, group: pa.Table) -> pa.Table:
-    """Links between the blocks of one entry: per vector, how many it has and its least partner.
+    """Links between the blocks of one entry: per vector, how many it has and the least vector that they lead to.
 
     A pair that agrees on an earlier table's chunk too is left to that table.
     """
@@ -87,7 +101,7 @@ def _compared(key: tuple, group: pa.Table) -> pa.Table:
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     chunks = np.array(group["chunks"].to_pylist())
     block, node, copies, label = (group[c].to_numpy() for c in ("block", "node", "copies", "label"))
-    count, least = np.zeros(len(x), np.int64), node.copy()
+    count, root = np.zeros(len(x), np.int64), np.arange(len(x))
     right = np.flatnonzero(block == other)
     for start in range(0, len(x), BLOCK):
         left = np.arange(start, min(start + BLOCK, len(x)))
@@ -96,12 +110,13 @@ def _compared(key: tuple, group: pa.Table) -> pa.Table:
         for t in range(table):
             linked &= chunks[left, t][:, None] != chunks[right, t]
         count[left] += linked @ copies[right]
-        least[left] = np.minimum(least[left], np.where(linked, node[right], node[left][:, None]).min(1, initial=np.iinfo(np.int64).max))
         if own != other:
             count[right] += copies[left] @ linked
-            least[right] = np.minimum(least[right], np.where(linked, node[left][:, None], node[right]).min(0, initial=np.iinfo(np.int64).max))
+        i, j = np.nonzero(linked)
+        places = np.arange(len(x))
+        root = least_joined(len(x), np.concatenate((left[i], places)), np.concatenate((right[j], root)))
     keep = np.flatnonzero(count)
-    return pa.table({"node": node[keep], "links": count[keep], "least": least[keep]})
+    return pa.table({"node": node[keep], "links": count[keep], "least": node[root[keep]]})
 
 
 def near_vectors(embeddings: DataFrame) -> DataFrame:

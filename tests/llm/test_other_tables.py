@@ -64,6 +64,22 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 907))
 
 
+def test_vectors_joined_by_a_later_one_are_in_one_component(spark):
+    step, side = np.eye(32)[:2] * 0.15, np.ones(32)
+    side[:2] = 0
+    side /= np.linalg.norm(side)
+    rows = [(4 * i + n, (side * (i + 1) + place * (i + 1)).tolist(), i) for i in range(20) for n, place in enumerate((step[0], -step[0], 0 * step[0]))]
+    got = {r.vec_id: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    whole = [i for i in range(20) if [got[4 * i + n].n_links for n in range(3)] == [1, 1, 2]]
+    assert len(whole) >= 18
+    assert all(got[4 * i + n].component_id == 4 * i for i in whole for n in range(3))
+
+
+def test_least_joined_place():
+    links = np.array([(5, 3), (3, 4), (1, 4), (6, 7), (2, 2)]).T
+    assert vectors.least_joined(8, *links).tolist() == [0, 1, 2, 1, 1, 1, 6, 6]
+
+
 def test_audit_names_the_damaged_records(spark, scratch):
     rows = [(i, f"http://h/{i} x", "é\r\n\r\n" * (i % 50)) for i in range(3000)] + [(5000, None, None)]
     pages, folder = spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/{uuid.uuid4().hex}"
