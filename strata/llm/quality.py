@@ -2,8 +2,8 @@
 
 A text is the mean of learned vectors of its words and character n-grams, each found
 by hashing; a softmax over the two labels gives the score. The model is fitted with
-numpy by stochastic gradient descent on a bounded sample of labelled texts. Scoring
-runs where the texts are and reads them whole.
+numpy by stochastic gradient descent on a bounded sample of labelled texts. Features are
+counted where the texts are, for fitting as for scoring, and texts are read whole.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from strata.llm.arrays import mixed, span_hashes, text_slices, window_hashes, wo
 
 #: Most labelled texts that a model is fitted on.
 SAMPLE_TEXTS = 4000
-#: Most characters that are gathered for fitting; longer texts count in part there only.
-SAMPLE_CHARS = 8_000
 #: Row of the table that stands for a word said twice in a row.
 REPEAT = 0
 #: Scores from here on count as good.
@@ -52,6 +50,15 @@ class Subwords:
             inside = row[: len(hashes)] == row[n - 1 :] if len(hashes) else np.zeros(0, bool)
             yield (mixed(hashes[inside]) >> shift).astype(np.int32), row[: len(hashes)][inside]
 
+    def bags(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every text the different table rows of its features, and how many features lie in each."""
+        for _, data, offsets in text_slices(texts):
+            found = np.concatenate([rows.astype(np.int64) << self.bits | at for at, rows in self.features(data, offsets)])
+            found, counts = np.unique(found, return_counts=True)
+            ends = np.searchsorted(found >> self.bits, np.arange(len(offsets)))
+            for start, end in zip(ends, ends[1:], strict=False):
+                yield (found[start:end] & (1 << self.bits) - 1).astype(np.int32), counts[start:end].astype(np.int32)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -73,21 +80,16 @@ class QualityModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def fit(texts: list[str], labels: np.ndarray, subwords: Subwords = Subwords(), size: int = 8, epochs: int = 8,
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, subwords: Subwords = Subwords(), size: int = 8, epochs: int = 8,
         rate: float = 30.0, seed: int = 1) -> QualityModel:
-    """Fit by stochastic gradient descent, one text a step, with a falling learning rate."""
+    """Fit on the feature counts of texts by stochastic gradient descent, one text a step, with a falling learning rate."""
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (1 << subwords.bits, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    bags = []
-    for text in texts:
-        data = np.frombuffer((text or "").encode(), np.uint8)
-        at = np.concatenate([x for x, _ in subwords.features(data, np.array([0, len(data)]))])
-        rows, counts = np.unique(at, return_counts=True)
-        bags.append((rows, (counts / max(1, counts.sum())).astype(np.float32)))
     steps = epochs * max(1, len(bags))
     for step, i in enumerate(np.concatenate([rng.permutation(len(bags)) for _ in range(epochs)]) if bags else []):
-        rows, share = bags[i]
+        rows, counts = bags[i]
+        share = (counts / max(1, counts.sum())).astype(np.float32)
         mean = share @ vectors[rows]
         logits = mean @ output + bias
         error = np.exp(logits - logits.max())
@@ -106,16 +108,25 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, subwords: Subwords = Subwords()) -> QualityModel:
     """Fit on at most ``SAMPLE_TEXTS`` labelled documents that are not held out.
 
-    The sample takes the least hashes of ``doc_id``. Without any labelled document every score is 0.5.
+    The sample takes the least hashes of ``doc_id``. Its texts are counted by the tasks that read them; only
+    the counts are gathered, which are no more than the table of vectors has rows, however long
+    a text is. Without any labelled document every score is 0.5.
     """
     known = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_TEXTS)
-    texts = documents.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
-    rows = texts.join(F.broadcast(known), "doc_id").orderBy("doc_id", "text").collect()
-    return fit([r["text"] for r in rows], np.array([r["quality"] for r in rows], int))
+    texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "quality", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bags = [[x.tobytes() for x in bag] for bag in subwords.bags(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality").cast(pa.int32()),
+                                              *(pa.array([b[i] for b in bags], pa.binary()) for i in (0, 1))], ["doc_id", "quality", "at", "counts"])
+
+    rows = sorted(map(tuple, texts.mapInArrow(run, "doc_id long, quality int, at binary, counts binary").collect()))
+    return fit([tuple(np.frombuffer(x, np.int32) for x in row[2:]) for row in rows], np.array([row[1] for row in rows], int), subwords)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, score: str = "score") -> DataFrame:
