@@ -2,14 +2,10 @@
 
 A lookup is broadcast only after its row count has been checked against a
 row limit and, with an estimated row width, a byte budget. Beyond either the
-join shuffles, and two kinds of skew are taken off the shuffle explicitly:
-
-* rows whose key is NULL can never match, so they skip the join entirely
-  instead of all hashing into one reducer;
-* keys that hold a large share of the rows ("hot" keys, found from a sample
-  of the key column) join against a broadcast of just their own lookup rows.
-
-Every input row is kept; the sample only decides the route a row takes.
+join shuffles on the key. Rows without a key, and rows of keys that hold a
+large share of the table, are then spread over all partitions by a salt, and
+only the lookup rows of such frequent keys are repeated for every salt. The
+large table is read once for the join, however its keys are distributed.
 """
 
 from __future__ import annotations
@@ -48,8 +44,13 @@ def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADC
     return rows <= max_rows and rows * estimated_row_bytes(df) <= max_bytes
 
 
-def _null_columns(right: DataFrame) -> list:
-    return [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+def frequent_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys that may hold ``share`` of the rows or more, found with a sketch of bounded size in one pass over the column."""
+    most = round(1 / share)
+    found = df.filter(F.col(key).isNotNull()).agg(
+        F.count(key).alias("rows"), F.expr(f"approx_top_k(`{key}`, {most}, {100 * most})").alias("top")
+    ).first()
+    return [r["item"] for r in found["top"] or [] if r["count"] >= share * found["rows"]]
 
 
 def left_join_lookup(
@@ -59,9 +60,8 @@ def left_join_lookup(
     right_key: str,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    hot_share: float = 0.01,
-    sample_fraction: float = 0.01,
-    seed: int = 17,
+    keys_from: DataFrame | None = None,
+    grouped: bool = False,
     extra: F.Column | None = None,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left[left_key] = right[right_key] [AND extra]``.
@@ -70,6 +70,10 @@ def left_join_lookup(
     not overlap. Repeated right keys multiply left rows, as an SQL join does.
     ``extra`` narrows the match further (for example a validity range); a
     left row whose candidates all fail it is kept with NULLs.
+
+    ``grouped`` says that ``left`` has few rows per key, so none is frequent.
+    ``keys_from`` is a table with the same keys as ``left`` that is cheaper to
+    read, such as the one that ``left`` was joined from.
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
@@ -79,36 +83,15 @@ def left_join_lookup(
         cond = cond & extra
     if fits_broadcast(right, broadcast_rows, broadcast_bytes):
         return left.join(F.broadcast(right), cond, "left")
-
-    out_cols = left.columns + right.columns
-    no_key = left.filter(F.col(left_key).isNull()).select(*left.columns, *_null_columns(right))
-    keyed = left.filter(F.col(left_key).isNotNull())
-
-    sampled = keyed.select(left_key).sample(fraction=sample_fraction, seed=seed)
-    sample_rows = sampled.count()
-    hot_keys: list = []
-    if sample_rows:
-        threshold = max(1, int(sample_rows * hot_share))
-        max_hot = int(1 / hot_share) if hot_share > 0 else 0
-        hot_keys = [
-            r[0]
-            for r in sampled.groupBy(left_key)
-            .count()
-            .filter(F.col("count") >= threshold)
-            .orderBy(F.desc("count"))
-            .limit(max_hot)
-            .collect()
-        ]
-    if not hot_keys:
-        joined = keyed.join(right, cond, "left").select(*out_cols)
-        return joined.unionByName(no_key)
-
-    is_hot = F.col(left_key).isin(hot_keys)
-    hot_right = right.filter(F.col(right_key).isin(hot_keys))
-    hot_left = keyed.filter(is_hot)
-    if fits_broadcast(hot_right, broadcast_rows, broadcast_bytes):
-        hot = hot_left.join(F.broadcast(hot_right), cond, "left")
-    else:
-        hot = hot_left.join(hot_right, cond, "left")
-    cold = keyed.filter(~is_hot).join(right.filter(~F.col(right_key).isin(hot_keys)), cond, "left")
-    return hot.select(*out_cols).unionByName(cold.select(*out_cols)).unionByName(no_key)
+    if grouped:
+        return left.join(right, cond, "left")
+
+    frequent = frequent_keys(left if keys_from is None else keys_from, left_key)
+    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # From row values, so that a task that runs again deals its rows alike.
+    salt = F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int")
+    spread = left.withColumn("_salt", F.when(F.col(left_key).isNull() | F.col(left_key).isin(frequent), salt).otherwise(0))
+    every = F.when(F.col(right_key).isin(frequent), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    repeated = right.withColumn("_right_salt", F.explode(every))
+    joined = spread.join(repeated, cond & (F.col("_salt") == F.col("_right_salt")), "left")
+    return joined.select(*left.columns, *right.columns)

@@ -86,7 +86,7 @@ def yearly_product_performance(fact: DataFrame, products: DataFrame) -> DataFram
     )
     names = products.select(F.col("product_key").alias("_key"), "product_name")
     yearly = (
-        left_join_lookup(per_key, names, "product_key", "_key")
+        left_join_lookup(per_key, names, "product_key", "_key", grouped=True)
         .groupBy("order_year", "product_name")
         .agg(F.sum("_part").cast("bigint").alias("current_sales"))
     )
@@ -123,7 +123,7 @@ def _sales_per_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     per_key = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("_part"))
     cats = products.select(F.col("product_key").alias("_key"), "category")
     return (
-        left_join_lookup(per_key, cats, "product_key", "_key")
+        left_join_lookup(per_key, cats, "product_key", "_key", grouped=True)
         .groupBy("category")
         .agg(F.sum("_part").cast("bigint").alias("total_sales"))
     )
@@ -199,7 +199,8 @@ def revenue_by_country_category_year(fact: DataFrame, customers: DataFrame, prod
     )
     countries = customers.select(F.col("customer_key").alias("_c_key"), "country")
     categories = products.select(F.col("product_key").alias("_p_key"), "category")
-    joined = left_join_lookup(left_join_lookup(dated, countries, "customer_key", "_c_key"), categories, "product_key", "_p_key")
+    joined = left_join_lookup(dated, countries, "customer_key", "_c_key")
+    joined = left_join_lookup(joined, categories, "product_key", "_p_key", keys_from=dated)
     return joined.groupBy("country", "category", "order_year").agg(
         F.sum("sales_amount").cast("bigint").alias("total_revenue"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),

@@ -170,7 +170,7 @@ def _rollup_by_attribute(
     fact: DataFrame, dim: DataFrame, key: str, attributes: list[str], measure: str, out: str
 ) -> DataFrame:
     per_key = _per_key(fact, key, F.sum(measure).alias("_part"))
-    joined = left_join_lookup(per_key, _attributes(dim, key, *attributes), key, "_key")
+    joined = left_join_lookup(per_key, _attributes(dim, key, *attributes), key, "_key", grouped=True)
     return joined.groupBy(*attributes).agg(F.sum("_part").cast("bigint").alias(out))
 
 
@@ -184,7 +184,7 @@ def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
 def _revenue_per_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     per_key = _per_key(fact, "customer_key", F.sum("sales_amount").cast("bigint").alias("total_revenue"))
     joined = left_join_lookup(
-        per_key, _attributes(customers, "customer_key", "first_name", "last_name"), "customer_key", "_key"
+        per_key, _attributes(customers, "customer_key", "first_name", "last_name"), "customer_key", "_key", grouped=True
     )
     return joined.select("customer_key", "first_name", "last_name", "total_revenue")
 
@@ -237,6 +237,6 @@ def customers_fewest_orders(fact: DataFrame, customers: DataFrame, k: int = 3) -
     """The k customers with the fewest order lines (ties: key ascending, NULL first)."""
     per_key = _per_key(fact, "customer_key", F.count("order_number").alias("total_orders"))
     joined = left_join_lookup(
-        per_key, _attributes(customers, "customer_key", "first_name", "last_name"), "customer_key", "_key"
+        per_key, _attributes(customers, "customer_key", "first_name", "last_name"), "customer_key", "_key", grouped=True
     ).select("customer_key", "first_name", "last_name", "total_orders")
     return top_k(joined, [F.asc("total_orders"), F.asc_nulls_first("customer_key")], k)

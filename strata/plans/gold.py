@@ -107,9 +107,6 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return dense_keys(rows, [F.asc_nulls_first(c) for c in PRODUCT_KEY_COLUMNS], "product_key")
 
 
-SAMPLE_KEYS = 2_000_000
-
-
 def fact_sales(
     sales: DataFrame,
     products: DataFrame,
@@ -118,19 +115,15 @@ def fact_sales(
 ) -> DataFrame:
     """Sales lines with surrogate keys in place of product number and customer id.
 
-    Lookups are broadcast when their checked size allows; otherwise NULL and
-    hot keys (one product carries a large share of the lines) are routed
-    around the shuffle. Unmatched lines keep NULL keys.
+    Lookups are broadcast when their checked size allows; otherwise lines with
+    NULL or frequent keys (one product carries a large share of the lines) are
+    spread over the shuffle. Unmatched lines keep NULL keys.
     """
     prod_keys = products.select(F.col("product_number").alias("_product_number"), "product_key")
     cust_keys = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
-    # Hot-key detection looks at about SAMPLE_KEYS sampled lines, whatever the size.
-    fraction = min(1.0, SAMPLE_KEYS / max(sales.count(), 1))
-    with_product = left_join_lookup(
-        sales, prod_keys, "sls_prd_key", "_product_number", broadcast_rows, sample_fraction=fraction
-    )
+    with_product = left_join_lookup(sales, prod_keys, "sls_prd_key", "_product_number", broadcast_rows)
     with_both = left_join_lookup(
-        with_product, cust_keys, "sls_cust_id", "_customer_id", broadcast_rows, sample_fraction=fraction
+        with_product, cust_keys, "sls_cust_id", "_customer_id", broadcast_rows, keys_from=sales
     )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -150,7 +143,7 @@ def sales_star(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     cust = customers.withColumnRenamed("customer_key", "_c_key")
     prod = products.withColumnRenamed("product_key", "_p_key")
     joined = left_join_lookup(fact, cust, "customer_key", "_c_key")
-    joined = left_join_lookup(joined, prod, "product_key", "_p_key")
+    joined = left_join_lookup(joined, prod, "product_key", "_p_key", keys_from=fact)
     return joined.select(
         *fact.columns,
         *[c for c in customers.columns if c != "customer_key"],

@@ -187,24 +187,15 @@ def value_domains(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) ->
 
 def key_coverage(name: str, left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """(join_name, left_keys, matched_keys, unmatched_keys, null_rows) for one join."""
-    lk = left.select(F.col(left_key).alias("_k"))
-    keys = lk.filter(F.col("_k").isNotNull()).distinct()
+    keys = left.groupBy(F.col(left_key).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
     partners = right.select(F.col(right_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     partners = partners.withColumn("_hit", F.lit(1))
-    counted = keys.join(partners, "_k", "left").agg(
-        F.count(F.lit(1)).alias("left_keys"), F.count("_hit").alias("matched_keys")
-    )
-    nulls = lk.agg(F.count(F.when(F.col("_k").isNull(), 1)).alias("null_rows"))
-    return counted.unionByName(nulls, allowMissingColumns=True).agg(
-        F.max("left_keys").alias("left_keys"),
-        F.max("matched_keys").alias("matched_keys"),
-        F.max("null_rows").alias("null_rows"),
-    ).select(
+    return keys.join(partners, "_k", "left").agg(
         F.lit(name).alias("join_name"),
-        F.coalesce("left_keys", F.lit(0)).cast("bigint").alias("left_keys"),
-        F.coalesce("matched_keys", F.lit(0)).cast("bigint").alias("matched_keys"),
-        (F.coalesce("left_keys", F.lit(0)) - F.coalesce("matched_keys", F.lit(0))).cast("bigint").alias("unmatched_keys"),
-        F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
+        F.count("_k").alias("left_keys"),
+        F.count("_hit").alias("matched_keys"),
+        F.count(F.when(F.col("_hit").isNull(), F.col("_k"))).alias("unmatched_keys"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))), F.lit(0)).alias("null_rows"),
     )
 
 

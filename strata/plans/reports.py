@@ -45,7 +45,7 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> D
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
         whole_years(F.col("birthdate"), F.lit(as_of)).alias("age"),
     )
-    joined = left_join_lookup(per_key, attrs, "customer_key", "_key")
+    joined = left_join_lookup(per_key, attrs, "customer_key", "_key", grouped=True)
     lifespan = whole_months(F.col("_first_order_date"), F.col("last_order_date"))
     return joined.withColumn("lifespan", lifespan).select(
         "customer_key",
@@ -91,7 +91,7 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date) -> Dat
     attrs = products.select(
         F.col("product_key").alias("_key"), "product_name", "category", "subcategory", "cost"
     )
-    joined = left_join_lookup(per_key, attrs, "product_key", "_key")
+    joined = left_join_lookup(per_key, attrs, "product_key", "_key", grouped=True)
     lifespan = whole_months(F.col("_first_sale_date"), F.col("last_sale_date"))
     # Mean unit price to one decimal, halves to even; the 12-place step absorbs
     # the last-digit error of non-terminating per-line quotients.

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import frequent_keys
 from strata.operators import dense_keys, latest_per_key, left_join_lookup, top_k
 
 
@@ -54,10 +55,12 @@ def test_lookup_join_paths_agree(spark):
     right = spark.createDataFrame([("hot", "H"), ("a", "A1"), ("a", "A2"), ("b", "B")], "rk string, label string")
     plain = left.join(right, F.col("lk") == F.col("rk"), "left")
     broadcast = left_join_lookup(left, right, "lk", "rk")
-    skewed = left_join_lookup(left, right, "lk", "rk", broadcast_rows=0, hot_share=0.2, sample_fraction=1.0)
+    skewed = left_join_lookup(left, right, "lk", "rk", broadcast_rows=0)
     assert _join_rows(broadcast) == _join_rows(plain)
     assert _join_rows(skewed) == _join_rows(plain)
     assert skewed.count() == 300 + 20 + 2 + 1 + 1
+    assert frequent_keys(left, "lk", share=0.2) == ["hot"]
+    assert frequent_keys(left.limit(0), "lk") == []
 
 
 def test_top_k_orders_ties_and_nulls(spark):

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
-from strata.plans import analytics, explore, silver
+from strata.plans import analytics, explore, gold, silver
 from strata.sources import Sources
 
 
@@ -47,6 +47,24 @@ def test_lookup_attributes_join_after_aggregation(run):
     assert plan.index("BroadcastHashJoin") < plan.rindex("HashAggregate")
 
 
+def _scans(df, column: str) -> int:
+    return sum("FileScan parquet" in line and column in line for line in _plan(df).splitlines())
+
+
+def test_lookups_too_large_to_broadcast_read_their_input_once(run, monkeypatch):
+    fact, customers = run.table("gold", "fact_sales"), run.table("gold", "dim_customers")
+    products, sales = run.table("gold", "dim_products"), run.table("silver", "crm_sales_details")
+    want = {q: q(fact, customers).collect() for q in (explore.revenue_by_customer, explore.items_sold_by_country)}
+    monkeypatch.setattr("strata.operators.joins.fits_broadcast", lambda *sizes: False)
+    built = gold.fact_sales(sales, products, customers)
+    assert _scans(built, "sls_ord_num") == 1
+    assert built.exceptAll(fact.select(built.columns)).isEmpty() and built.count() == fact.count()
+    for query, rows in want.items():
+        found = query(fact, customers)
+        assert _scans(found, "sales_amount" if query is explore.revenue_by_customer else "quantity") == 1
+        assert sorted(map(str, found.collect())) == sorted(map(str, rows))
+
+
 def test_dense_keys_keep_rows_off_a_single_partition(spark):
     from pyspark.sql import functions as F
 
