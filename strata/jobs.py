@@ -1,6 +1,7 @@
 """Runnable jobs: one function per warehouse job or query, taking (spark, source_dir).
 
-``source_dir`` holds the six raw extracts as ``<table>.parquet``. Run
+``source_dir`` holds the six raw extracts as ``<table>.parquet``, or as
+``<table>.csv`` (a file or a folder of files each) if ``strata.sourceFormat`` is ``csv``. Run
 parameters come from the session so every job of a run agrees on them:
 
 * ``strata.asOf``     - reporting date (yyyy-MM-dd); default: today (UTC).
@@ -56,8 +57,12 @@ def warehouse_for(spark: SparkSession) -> Warehouse:
 
 
 def warehouse_run(spark: SparkSession, source_dir: str) -> WarehouseRun:
-    """The warehouse run over the Parquet extracts in ``source_dir``."""
-    return WarehouseRun(Sources.parquet_dir(spark, source_dir), warehouse_for(spark), run_params(spark))
+    """The warehouse run over the extracts in ``source_dir``."""
+    if spark.conf.get("strata.sourceFormat", "parquet") == "csv":
+        sources = Sources.csv_dir(spark, source_dir)
+    else:
+        sources = Sources.parquet_dir(spark, source_dir)
+    return WarehouseRun(sources, warehouse_for(spark), run_params(spark))
 
 
 def current(spark: SparkSession, source_dir: str) -> WarehouseRun:
@@ -558,6 +563,11 @@ def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_margins(run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info"))
 
 
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buying customer scored from 1 to 5 on recency, frequency and money spent."""
+    return analytics.customer_rfm(_fact(current(spark, source_dir)))
+
+
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by first-order month and how many order again in later months."""
     return analytics.customer_cohorts(_fact(current(spark, source_dir)))
@@ -607,7 +617,7 @@ def stream_trend(
         run.table("gold", "dim_products"),
         run.table("gold", "dim_customers"),
         run.params.loaded_at,
-        _stream_folder(spark, "trend", landing_dir),
+        _stream_folder(spark, "monthly_trend", landing_dir),
     )
 
 

@@ -19,8 +19,9 @@ from strata.functions import (
     trend_label,
     whole_months,
 )
-from strata.operators import left_join_lookup
+from strata.operators import dense_keys, left_join_lookup
 from strata.operators.joins import DEFAULT_BROADCAST_ROWS
+from strata.sources.storage import ensure_checkpoint_dir
 
 # Relative standard deviation of the approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.01
@@ -399,3 +400,32 @@ def order_fulfilment_times(sales: DataFrame) -> DataFrame:
         )
         .orderBy("order_year", "order_month")
     )
+
+
+def customer_rfm(fact: DataFrame) -> DataFrame:
+    """Customers with dated orders, scored from 1 to 5 by last order date, number of orders and sales.
+
+    A score is the fifth of all customers that the value reaches: 5 times the share of customers with
+    no higher value, rounded up. Equal values score alike.
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    rows = (
+        _dated(fact)
+        .filter(F.col("customer_key").isNotNull())
+        .groupBy("customer_key")
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("order_number").alias("total_orders"),
+            F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("total_sales"),
+        )
+        .checkpoint()
+    )
+    customers = rows.count()
+    scores = {"recency_score": "last_order_date", "frequency_score": "total_orders", "monetary_score": "total_sales"}
+    scored = rows
+    for score, measure in scores.items():
+        places = dense_keys(rows.select(F.col(measure).alias("_value")), [F.asc("_value")], "_place")
+        fifth = F.ceil(F.max("_place") * 5 / customers).cast("int")
+        values = places.groupBy("_value").agg(fifth.alias(score))
+        scored = left_join_lookup(scored, values, measure, "_value", keys_from=rows).drop("_value")
+    return scored.select(*rows.columns, *scores)

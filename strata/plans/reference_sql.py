@@ -720,6 +720,16 @@ def _catalog() -> tuple[str, str]:
     )
 
 
+CUSTOMER_RFM = _with(
+    """SELECT customer_key, last_order_date, total_orders, total_sales,
+    CAST(ceil(5 * sum(1) OVER (ORDER BY last_order_date) / CAST(count(*) OVER () AS DOUBLE)) AS INTEGER) AS recency_score,
+    CAST(ceil(5 * sum(1) OVER (ORDER BY total_orders) / CAST(count(*) OVER () AS DOUBLE)) AS INTEGER) AS frequency_score,
+    CAST(ceil(5 * sum(1) OVER (ORDER BY total_sales) / CAST(count(*) OVER () AS DOUBLE)) AS INTEGER) AS monetary_score
+FROM (SELECT customer_key, max(order_date) AS last_order_date, count(DISTINCT order_number) AS total_orders,
+    CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_sales
+    FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY customer_key)"""
+)
+
 # The warehouse catalog after a full refresh: every stored table and column.
 WAREHOUSE_TABLES, WAREHOUSE_COLUMNS = _catalog()
 

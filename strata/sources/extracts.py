@@ -117,6 +117,11 @@ class Sources:
         ident = hashlib.sha1(f"parquet:{folder}:{','.join(names)}:{sorted(rows)}:{_contents(spark, paths)}".encode()).hexdigest()
         return Sources({n: loader(n) for n in names}, ident)
 
+    @staticmethod
+    def csv_dir(spark: SparkSession, folder: str) -> Sources:
+        """Extracts stored as ``<folder>/<table>.csv``."""
+        return Sources.csv_files(spark, {name: f"{folder.rstrip('/')}/{name}.csv" for name in schemas.RAW_TABLES})
+
     @staticmethod
     def csv_files(spark: SparkSession, paths: dict[str, str]) -> Sources:
         """Extracts as CSV files, one path (file or folder) per raw table."""

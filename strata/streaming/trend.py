@@ -1,12 +1,11 @@
 """Monthly sales trend kept current while raw sales lines stream in.
 
-Streamed lines are cleansed by the silver rules and keyed to the (fixed)
-dimensions exactly as the fact is built, then two stateful queries keep the
-whole history:
+Streamed lines are cleansed by the silver rules and matched to the dimensions
+as the fact is built, then two stateful queries keep the whole history:
 
 * per month, the running sums of sales and units (update mode - a late line
   re-emits only its own month, however old);
-* the distinct (month, customer) pairs seen so far (``dropDuplicates`` state,
+* the distinct (month, customer id) pairs seen so far (``dropDuplicates`` state,
   no watermark, so no month is ever closed); every pair emitted is new, and
   its month's distinct-customer count grows by one.
 
@@ -24,30 +23,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from strata.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from strata.plans import bronze, silver
 
 _SUMS_SCHEMA = "batch_id bigint, order_year int, order_month int, total_sales bigint, total_quantity bigint"
 _NEW_SCHEMA = "batch_id bigint, order_year int, order_month int, new_customers bigint"
 
 
-def keyed_lines(raw_stream: DataFrame, products: DataFrame, customers: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Dated, cleansed sales lines with surrogate keys, as the fact would hold them.
+def _with_times(lines: DataFrame, key: str, dimension: DataFrame, dimension_key: str) -> DataFrame:
+    """Multiply ``_times`` by how often the line's key is listed in the dimension, if at all."""
+    listed = dimension.groupBy(F.col(dimension_key).alias("_listed")).agg(F.count(F.lit(1)).alias("_more")).filter("_more > 1")
+    if fits_broadcast(listed, DEFAULT_BROADCAST_ROWS):
+        listed = F.broadcast(listed)
+    joined = lines.join(listed, F.col(key) == F.col("_listed"), "left")
+    return joined.withColumn("_times", F.col("_times") * F.coalesce("_more", F.lit(1))).drop("_listed", "_more")
 
-    The dimension lookups are stream-static joins; like the fact, a product
-    number or customer id listed twice in a dimension multiplies the line.
+
+def dated_lines(raw_stream: DataFrame, products: DataFrame, customers: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Dated, cleansed sales lines with the amounts that the fact has for them.
+
+    A product number or customer id that a dimension lists several times multiplies the line. Only such
+    keys are joined, and they are few, so the lines of a best seller are not gathered in one task.
     """
-    clean = silver.silver_sales(bronze.bronze_sales(raw_stream), loaded_at)
-    prod = products.select(F.col("product_number").alias("_product_number"), "product_key")
-    cust = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
-    joined = clean.join(prod, F.col("sls_prd_key") == F.col("_product_number"), "left").join(
-        cust, F.col("sls_cust_id") == F.col("_customer_id"), "left"
-    )
-    return joined.filter(F.col("sls_order_dt").isNotNull()).select(
+    lines = silver.silver_sales(bronze.bronze_sales(raw_stream), loaded_at).filter(F.col("sls_order_dt").isNotNull())
+    lines = _with_times(lines.withColumn("_times", F.lit(1)), "sls_prd_key", products, "product_number")
+    lines = _with_times(lines, "sls_cust_id", customers, "customer_id")
+    return lines.select(
         F.year("sls_order_dt").cast("int").alias("order_year"),
         F.month("sls_order_dt").cast("int").alias("order_month"),
-        "customer_key",
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_cust_id").alias("customer_id"),
+        (F.col("sls_sales") * F.col("_times")).alias("sales_amount"),
+        (F.col("sls_quantity") * F.col("_times")).alias("quantity"),
     )
 
 
@@ -67,7 +73,7 @@ def stream_monthly_sales_trend(
     folder: str,
 ) -> DataFrame:
     """Run both stateful queries over all available input; return the monthly trend."""
-    lines = keyed_lines(raw_stream, products, customers, loaded_at)
+    lines = dated_lines(raw_stream, products, customers, loaded_at)
 
     sums = lines.groupBy("order_year", "order_month").agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
@@ -87,17 +93,18 @@ def stream_monthly_sales_trend(
         .awaitTermination()
     )
 
+    known = customers.select("customer_id")
     pairs = (
-        lines.filter(F.col("customer_key").isNotNull())
-        .select("order_year", "order_month", "customer_key")
-        .dropDuplicates(["order_year", "order_month", "customer_key"])
+        lines.select("order_year", "order_month", "customer_id")
+        .join(known, "customer_id", "left_semi")
+        .dropDuplicates(["order_year", "order_month", "customer_id"])
     )
     (
         pairs.writeStream.outputMode("append")
         .foreachBatch(
             _append_deltas(
                 f"{folder}/new_customers",
-                lambda b, i: b.groupBy("order_year", "order_month").agg(
+                lambda b, i: b.join(known, "customer_id").groupBy("order_year", "order_month").agg(
                     F.count(F.lit(1)).cast("bigint").alias("new_customers")
                 ).select(F.lit(i).cast("bigint").alias("batch_id"), "order_year", "order_month", "new_customers"),
             )
