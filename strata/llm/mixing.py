@@ -122,11 +122,12 @@ def plan_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
-def mix_documents(documents: DataFrame, **options) -> DataFrame:
+def mix_documents(documents: DataFrame, copy: str | None = None, **options) -> DataFrame:
     """The documents of the mix, each as often as :func:`plan_mix` says.
 
-    Rows that share a ``doc_id`` are repeated alike.
+    Rows that share a ``doc_id`` are repeated alike. ``copy`` names a column to add that numbers
+    the copies from 1.
     """
     copies = plan_mix(documents, **options).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
     picked = documents.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-    return picked.select(documents.columns)
+    return picked.select(*documents.columns, *([F.col("__copy").alias(copy)] if copy else []))

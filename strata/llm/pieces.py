@@ -1,9 +1,9 @@
 """SentencePiece encoding with seeded merge-dropout, and its exact decoding.
 
 Merges of a BPE model are applied best first from an agenda. Every candidate merge is
-skipped with a given probability, decided by a keyed hash, so that a document's words
-come in varied pieces from one seed to the next, yet always the same for one seed.
-Pieces never span a word, so each task cuts a word once and then looks it up.
+skipped with a given probability, decided by a hash keyed by seed, document and copy, so
+that a word comes in varied pieces from one document to the next, yet always the same for
+one seed. Pieces never span a word, so a word is cut once for each document.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from pyspark.sql import types as T
 
 MARK = "▁"
 DROPOUT = 0.1
-#: Differently keyed segmentations; a document's key picks one of them.
-VARIANTS = 2
 #: Words that a worker remembers, and the longest of them.
 REMEMBERED, LONGEST = 300_000, 48
 DOCUMENTS = 512
@@ -109,16 +107,16 @@ class Pieces:
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where(self.pairs[at] == keys, self.joined[at], UNKNOWN).astype(np.int32)
 
-    def cut_many(self, words: list[str], key: int = 0, dropout: float = 0.0) -> dict[str, bytes]:
+    def cut_many(self, words: list[str], keys: list[int], dropout: float = 0.0) -> list[bytes]:
         """What :meth:`cut` says about many short words, as bytes: the best merge of every word at a time."""
-        out = {}
+        out = [b""] * len(words)
         codes = np.array(words, f"<U{max(map(len, words)) + 1}").view(np.uint32).reshape(len(words), -1)
         symbols = self.chars[codes]
         odd = ((symbols == UNKNOWN) | (np.roll(codes, 1, 1) == 32) & (codes == 32)).any(1)
         for i in np.flatnonzero(odd):
-            out[words[i]] = array("i", self.cut(words[i], key, dropout)).tobytes()
+            out[i] = array("i", self.cut(words[i], keys[i], dropout)).tobytes()
         rows, symbols = np.flatnonzero(~odd), symbols[~odd]
-        keys = np.array([zlib.crc32(words[i].encode(), key) for i in rows], np.uint64)
+        keys = np.array([zlib.crc32(words[i].encode(), keys[i]) for i in rows], np.uint64)
         ranks = np.append(self._merge_ranks(symbols[:, :-1], symbols[:, 1:]), np.full((len(rows), 1), UNKNOWN, np.int32), 1)
         places, columns, floor = np.arange(symbols.shape[1], dtype=np.int32) + np.zeros_like(symbols), np.arange(symbols.shape[1]), int(dropout * (1 << 32))
         while len(rows):
@@ -127,7 +125,7 @@ class Pieces:
             if (done := best == UNKNOWN).any():
                 ids = self.ordered_ids.astype(np.int32)[np.minimum(symbols[done], len(self.ordered_ids) - 1)]
                 for i, row, n in zip(rows[done].tolist(), ids, (symbols[done] < UNKNOWN - 1).sum(1).tolist(), strict=True):
-                    out[words[i]] = row[:n].tobytes()
+                    out[i] = row[:n].tobytes()
                 rows, keys, symbols, ranks, places = (x[~done] for x in (rows, keys, symbols, ranks, places))
                 continue
             entry = self.ordered_ranks[best].astype(np.uint64) << np.uint64(32) | places[every, j].astype(np.uint64)
@@ -149,53 +147,63 @@ class Pieces:
 
 
 class Encoder:
-    """Encodes texts with one seed; remembers the words that it has cut."""
+    """Encodes texts; remembers the words that it has cut without dropout."""
 
-    def __init__(self, model: bytes, seed: int = 0, dropout: float = DROPOUT):
+    def __init__(self, model: bytes, dropout: float = DROPOUT):
         self.pieces, self.dropout = Pieces(model), dropout
-        self.keys = [zlib.crc32(f"{seed}:{v}".encode()) for v in range(VARIANTS if dropout else 1)]
-        self.words: list[dict[str, bytes]] = [{} for _ in self.keys]
-
-    def encode(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
-        """The ids of every text under its variant of the seed."""
-        out = [np.zeros(0, np.int32)] * len(texts)
-        for v, (key, known) in enumerate(zip(self.keys, self.words, strict=True)):
-            own = [i for i, (text, n) in enumerate(zip(texts, variants, strict=True)) if text and n % len(self.keys) == v]
-            split = [RUNS.findall(" " + texts[i]) for i in own]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = set().union(*split).difference(known)
-            rare = {w: array("i", self.pieces.cut(w, key, self.dropout)).tobytes() for w in new if len(w) > LONGEST or "\0" in w}
-            short = sorted(new.difference(rare), key=len)
-            for start in range(0, len(short), TOGETHER):
-                known |= self.pieces.cut_many(short[start : start + TOGETHER], key, self.dropout)
-            for i, words in zip(own, split, strict=True):
-                ids = [known[w] if w in known else rare[w] for w in words] if rare else map(known.__getitem__, words)
-                out[i] = np.frombuffer(b"".join(ids), np.int32)
-        return out
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """The ids of every text, with merges dropped by its key."""
+        split = [RUNS.findall(" " + text) if text else [] for text in texts]
+        if self.dropout:
+            known = [{} for _ in texts]
+            new = [(w, i) for i, words in enumerate(split) for w in set(words)]
+        else:
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            known = [self.words] * len(texts)
+            new = [(w, 0) for w in set().union(*split).difference(self.words)]
+        short = []
+        for w, i in new:
+            if len(w) > LONGEST or "\0" in w:
+                known[i][w] = array("i", self.pieces.cut(w, keys[i], self.dropout)).tobytes()
+            else:
+                short.append((w, i))
+        short.sort(key=lambda x: len(x[0]))
+        for start in range(0, len(short), TOGETHER):
+            part = short[start : start + TOGETHER]
+            ids = self.pieces.cut_many([w for w, _ in part], [keys[i] for _, i in part], self.dropout)
+            for (w, i), found in zip(part, ids, strict=True):
+                known[i][w] = found
+        return [np.frombuffer(b"".join(map(own.__getitem__, words)), np.int32) for own, words in zip(known, split, strict=True)]
 
 
 _ENCODERS: dict[tuple, Encoder] = {}
 
 
-def encode_documents(documents: DataFrame, model: str | None = None, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
+def encode_documents(documents: DataFrame, model: str | None = None, seed: int = 0, dropout: float = DROPOUT,
+                     copy: str | None = None) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces`` and ``lossless`` (the ids decode to the very text) to every document.
 
     ``model`` is the path of a SentencePiece BPE model, read once by the caller and sent
     to the tasks. A null text gives null ids and counts as lossless; an empty one gives no
     ids. Other columns pass through, apart from older ones with these three names.
+    ``copy`` names a column that numbers the copies of a document, so that each is cut in its
+    own way; it is left out of the result.
     """
     with open(model or default_model(), "rb") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
     added = {"piece_ids": pa.list_(pa.int32()), "n_pieces": pa.int32(), "lossless": pa.bool_()}
-    kept = documents.drop(*added)
-    variant = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(VARIANTS)).cast("int")
+    kept = documents.drop(*added, *([copy] if copy else []))
+    number = F.col(copy).cast("int") if copy else F.lit(1)
+    key = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed), number), F.lit(1 << 32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = (zlib.crc32(shared.value), seed, dropout)
+        name = (zlib.crc32(shared.value), dropout)
         if name not in _ENCODERS:
             _ENCODERS.clear()
-            _ENCODERS[name] = Encoder(shared.value, seed, dropout)
+            _ENCODERS[name] = Encoder(shared.value, dropout)
         encoder = _ENCODERS[name]
         for whole in batches:
             for start in range(0, whole.num_rows, DOCUMENTS):
@@ -212,4 +220,4 @@ def encode_documents(documents: DataFrame, model: str | None = None, seed: int =
 
     types = (T.ArrayType(T.IntegerType()), T.IntegerType(), T.BooleanType())
     schema = T.StructType([*kept.schema, *map(T.StructField, added, types)])
-    return kept.select("*", variant.alias("__variant")).mapInArrow(run, schema)
+    return documents.select(*kept.columns, key.alias("__key")).mapInArrow(run, schema)
