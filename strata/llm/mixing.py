@@ -125,7 +125,7 @@ def plan_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
 def mix_documents(documents: DataFrame, copy: str | None = None, **options) -> DataFrame:
     """The documents of the mix, each as often as :func:`plan_mix` says.
 
-    Rows that share a ``doc_id`` are repeated alike. ``copy`` names a column to add that numbers
+    Rows that share a ``doc_id`` are repeated alike, and rows without one are left out. ``copy`` names a column to add that numbers
     the copies from 1.
     """
     copies = plan_mix(documents, **options).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
