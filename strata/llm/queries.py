@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import digests, mixing, near_duplicates, pieces, quality, repeats, urls, vectors
+from strata.llm import clusters, digests, divergence, mixing, near_duplicates, pieces, quality, repeats, urls, vectors, windows
 
 #: Hosts and paths that are let in or kept out.
 URL_RULES = (
@@ -66,3 +66,23 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-duplicates that each embedding belongs to."""
     return vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, how far it is from the centroid, and how tight the clusters are."""
+    assigned, centroids = clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+    known = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.expr("try_sum(inertia) over ()").alias("inertia"),
+                             F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets the sources of each language apart: other sources by distance, and typical terms."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without runs of words that an earlier one has."""
+    rows = windows.remove_repeated_windows(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
