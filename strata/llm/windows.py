@@ -28,8 +28,8 @@ FREQUENT = 0.0005
 TURNS = 2
 #: Buckets for each shuffle partition. One is held in memory at a time.
 BUCKETS = 8
-#: Bytes of text that are cut at once.
-CUT = 8 << 20
+#: Bytes of text that are cut at once, and words that are hashed at once.
+CUT, HASHED = 4 << 20, 1 << 17
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -80,12 +80,19 @@ def _packed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word; works on few of them at a time, as the working arrays are many times as large as the text."""
+    parts = [span_hashes(data[starts[i] : (last := ends[i : i + HASHED])[-1]], starts[i : i + HASHED] - starts[i], last - starts[i])
+             for i in range(0, len(starts), HASHED)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
 class Words:
     """The words of some texts, each of which ends in white space."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         starts, ends, self.rows = words(data, offsets)
-        self.hashes = span_hashes(data, starts, ends)
+        self.hashes = _hashes(data, starts, ends)
         solid = ~SPACE[data]
         kept = solid.copy()
         kept[ends] = True
@@ -173,7 +180,7 @@ def _repeated(texts: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for _, data, offsets in text_slices(batch.column("text"), CUT):
                 starts, ends, rows = words(data, offsets)
-                yield pa.RecordBatch.from_arrays([pa.array(super_kmers(span_hashes(data, starts, ends), rows, width)[2])], ["minimiser"])
+                yield pa.RecordBatch.from_arrays([pa.array(super_kmers(_hashes(data, starts, ends), rows, width)[2])], ["minimiser"])
 
     def resolve(table: pa.Table) -> pa.Table:
         sent = table["words"].is_valid()
