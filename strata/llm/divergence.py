@@ -28,7 +28,7 @@ LEAST_DOCUMENTS = 3
 #: Terms listed for each source.
 LISTED = 200
 #: Bytes of text whose terms are counted together, and counts (terms times sources) that are compared in one task.
-COUNTED, CELLS = 16 << 20, 1 << 22
+COUNTED, CELLS = 16 << 20, 1 << 19
 #: Tables of sources are sent to every task up to so many rows.
 SENT = 100_000
 
