@@ -24,7 +24,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import analytics, dictionary, explore, gold, quality, silver
+from strata.plans import analytics, baskets, dictionary, explore, gold, quality, silver
 from strata.plans.pipeline import (
     BRONZE_TABLES,
     SILVER_TABLES,
@@ -578,6 +578,14 @@ def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.order_fulfilment_times(current(spark, source_dir).table("silver", "crm_sales_details"))
 
 
+def basket_rules(
+    spark: SparkSession, source_dir: str, min_support: float | str = 0.001, min_confidence: float | str = 0.1
+) -> DataFrame:
+    """Products that are bought together: association rules over all orders."""
+    run = current(spark, source_dir)
+    return baskets.basket_rules(baskets.order_baskets(_fact(run), _prod(run)), min_support, min_confidence)
+
+
 # -- streaming ------------------------------------------------------------------------------
 def _stream_folder(spark: SparkSession, kind: str, landing_dir: str) -> str:
     key = hashlib.sha1(f"{warehouse_for(spark).root}|{landing_dir.rstrip('/')}".encode()).hexdigest()[:16]
