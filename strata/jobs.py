@@ -23,8 +23,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from strata.plans import analytics, baskets, dictionary, explore, gold, quality, silver
+from strata.plans.deliveries import apply_delivery
 from strata.plans.pipeline import (
     BRONZE_TABLES,
     SILVER_TABLES,
@@ -72,6 +74,14 @@ def current(spark: SparkSession, source_dir: str) -> WarehouseRun:
     return run
 
 
+def _there(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def _publish(spark: SparkSession, source_dir: str, layer: str, name: str) -> DataFrame:
     run = warehouse_run(spark, source_dir)
     run.run([(layer, name)], report=False)
@@ -225,6 +235,17 @@ def warehouse_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_run(spark, source_dir).run(resume=True)
 
 
+def warehouse_incremental_update(spark: SparkSession, delivery_dir: str, name: str | None = None) -> DataFrame:
+    """Apply the delivery in ``delivery_dir`` (some of the raw tables) to the stored warehouse; the product report.
+
+    The extracts that the warehouse was built from are not read. A ``name`` (default: the folder) is applied once.
+    """
+    delivered = [t for t in BRONZE_TABLES if _there(spark, f"{delivery_dir}/{t}.parquet")]
+    warehouse = warehouse_for(spark)
+    apply_delivery(warehouse, Sources.parquet_dir(spark, delivery_dir, delivered), name or delivery_dir.rstrip("/"), run_params(spark))
+    return warehouse.table("gold", "report_products")
+
+
 def warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored tables of the bronze, silver and gold namespaces, once the warehouse is current."""
     current(spark, source_dir).register()

@@ -80,16 +80,20 @@ class Step:
 
 
 class WarehouseRun:
-    """The jobs of one warehouse run over given sources, storage and parameters."""
+    """The jobs of one warehouse run over given sources, storage and parameters.
 
-    def __init__(self, sources: Sources, warehouse: Warehouse, params: RunParams):
+    Without sources, the bronze tables count as current as they are stored.
+    """
+
+    def __init__(self, sources: Sources | None, warehouse: Warehouse, params: RunParams):
         self.sources = sources
         self.warehouse = warehouse
         self.params = params
         self.steps = self._steps()
         self._fingerprints: dict[tuple[str, str], str] = {}
-        # Tables with rows that came in batches; only a job that rewrites the table itself may drop those.
-        self._appended: dict[tuple[str, str], str] = {}
+        # Tables that are taken as stored, such as those with rows that came in batches: only a job that rewrites the
+        # table itself may drop those.
+        self._given: dict[tuple[str, str], str] = {}
 
     # -- job graph ---------------------------------------------------------------
     def _steps(self) -> dict[tuple[str, str], Step]:
@@ -156,8 +160,8 @@ class WarehouseRun:
 
     def fingerprint(self, layer: str, name: str) -> str:
         key = (layer, name)
-        if key in self._appended:
-            return self._appended[key]
+        if key in self._given:
+            return self._given[key]
         if key not in self._fingerprints:
             step = self.steps[key]
             upstream = [
@@ -184,6 +188,7 @@ class WarehouseRun:
         targets: Iterable[tuple[str, str]] | None = None,
         resume: bool = False,
         report: bool = True,
+        frames: dict[tuple[str, str], DataFrame] | None = None,
     ) -> DataFrame | None:
         """Write ``targets`` (default: every table) and whatever they need.
 
@@ -191,6 +196,7 @@ class WarehouseRun:
         is kept when its last write finished with the expected fingerprint.
         Tables the targets read are kept when current and rewritten when
         stale, and anything reading a rewritten table is rewritten too.
+        ``frames`` has the rows of tables that are known already, so that their jobs need not run.
         Returns (layer, table_name, row_count) of the targets, or None
         without ``report``.
         """
@@ -208,7 +214,11 @@ class WarehouseRun:
         force = set() if resume else set(targets)
         state = wh.state()
         self._fingerprints = {}
-        self._appended = {k: fp for k, (event, fp) in state.items() if event == "done" and "+" in fp and k not in force}
+        self._given = {
+            k: fp
+            for k, (event, fp) in state.items()
+            if event == "done" and k not in force and ("+" in fp or (self.sources is None and k[0] == "bronze"))
+        }
         rewritten: set[tuple[str, str]] = set()
         plan: list[list[tuple[str, str]]] = []
         for layer in ("bronze", "silver", "gold"):
@@ -219,7 +229,7 @@ class WarehouseRun:
                     continue
                 if (
                     key in force
-                    or (key not in self._appended and any(i in rewritten for i in step.inputs))
+                    or (key not in self._given and any(i in rewritten for i in step.inputs))
                     or state.get(key) != ("done", self.fingerprint(*key))
                 ):
                     todo.append(key)
@@ -234,7 +244,8 @@ class WarehouseRun:
                 + [(k[0], k[1], "started", "") for k in todo]
             )
             for key in todo:
-                wh.write_rows(self.frame(*key), key[0], key[1])
+                known = (frames or {}).get(key)
+                wh.write_rows(self.frame(*key) if known is None else known, key[0], key[1])
             finished = todo
         if finished:
             wh.log_events([(k[0], k[1], "done", self.fingerprint(*k)) for k in finished])

@@ -8,7 +8,6 @@ raw layout of ``strata.schemas.RAW``; CSV fields bind by position.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -112,9 +111,7 @@ class Sources:
             )
 
         paths = [f"{folder}/{name}.parquet" for name in names]
-        counts = [spark.read.parquet(path).groupBy().count() for path in paths]
-        rows = [r[0] for r in reduce(DataFrame.unionAll, counts).collect()] if counts else []
-        ident = hashlib.sha1(f"parquet:{folder}:{','.join(names)}:{sorted(rows)}:{_contents(spark, paths)}".encode()).hexdigest()
+        ident = hashlib.sha1(f"parquet:{folder}:{','.join(names)}:{_contents(spark, paths)}".encode()).hexdigest()
         return Sources({n: loader(n) for n in names}, ident)
 
     @staticmethod

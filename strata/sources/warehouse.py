@@ -134,6 +134,20 @@ class Warehouse:
         except AnalysisException:
             return False
 
+    def mark_applied(self, delivery: str) -> None:
+        """Remember that a named delivery is in all tables."""
+        self.log([("deliveries", "applied")], "batch", {("deliveries", "applied"): delivery})
+
+    def applied(self, delivery: str) -> bool:
+        """Whether a delivery was applied, and no bronze table has been built anew since."""
+        mark = (F.col("layer") == "deliveries") & (F.col("fingerprint") == delivery)
+        built = (F.col("layer") == "bronze") & (F.col("event") == "done")
+        try:
+            last = self._log().agg(F.max(F.when(mark, F.col("seq"))).alias("mark"), F.max(F.when(built, F.col("seq"))).alias("built")).first()
+        except AnalysisException:
+            return False
+        return last["mark"] is not None and last["mark"] > (last["built"] or 0)
+
     def state(self) -> dict[tuple[str, str], tuple[str, str]]:
         """Latest (event, fingerprint) per table, from the write log.
 

@@ -156,7 +156,9 @@ def test_results_survive_a_rebuild_and_a_changed_extract_is_noticed(spark, scrat
     import shutil
 
     folder, wh = f"{scratch}/extracts", Warehouse(spark, f"{scratch}/rebuilt")
-    shutil.copytree(f"{data_root}/sf0.001", folder)
+    os.makedirs(folder)
+    for table in RAW_TABLES:  # contents only: the given files may be read-only
+        shutil.copyfile(f"{data_root}/sf0.001/{table}.parquet", f"{folder}/{table}.parquet")
 
     def sales():
         run = WarehouseRun(Sources.parquet_dir(spark, folder), wh, PARAMS)
