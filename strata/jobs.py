@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from strata.plans import analytics, baskets, dictionary, explore, gold, quality, silver
+from strata.plans import analytics, baskets, dictionary, explore, gold, quality, sales_checks, silver
 from strata.plans.deliveries import apply_delivery
 from strata.plans.pipeline import (
     BRONZE_TABLES,
     SILVER_TABLES,
+    STAR,
     RunParams,
     WarehouseRun,
 )
@@ -215,6 +216,16 @@ def sales_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sales_star_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the star join as gold.sales_star for later sessions; its rows and sales per order year.
+
+    From then on it is stored anew with every fact, in the same step, so it never mixes keys of two publications.
+    """
+    run = warehouse_run(spark, source_dir)
+    run.run([STAR], report=False)
+    return sales_checks.star_by_year(run.table(*STAR))
+
+
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the customer KPI report (one row per customer with dated sales)."""
     return _publish(spark, source_dir, "gold", "report_customers")
@@ -571,6 +582,22 @@ def dq_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the raw sales lines into quality.sales_quarantine, with reasons, and quality.sales_accepted; the former."""
+    run = current(spark, source_dir)
+    judged = sales_checks.judged_sales(
+        run.table("bronze", "crm_sales_details"), run.table("silver", "crm_prd_info"), run.table("silver", "crm_cust_info")
+    )
+    run.warehouse.overwrite_split(judged, "quarantined", "quality", "sales_quarantine", "sales_accepted")
+    return run.table("quality", "sales_quarantine")
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales amounts per order year from the raw extract to the fact, and what each step adds."""
+    run = current(spark, source_dir)
+    return sales_checks.sales_reconciliation(*_pair(run, "crm_sales_details"), _fact(run))
+
+
 # -- product history, cohorts and fulfilment ---------------------------------------------
 def product_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated sales per product version valid on the order date."""

@@ -39,6 +39,8 @@ BRONZE_TABLES = (
     "erp_cust_az12",
 )
 SILVER_TABLES = BRONZE_TABLES
+# The star join is stored once it has been asked for, and then with every new fact.
+STAR = ("gold", "sales_star")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales", "report_customers", "report_products")
 
 
@@ -202,7 +204,11 @@ class WarehouseRun:
         """
         wh = self.warehouse
         wh.create_namespaces(("bronze", "silver", "gold"))
+        self.steps.pop(STAR, None)
         targets = list(self.steps) if targets is None else list(targets)
+        state = wh.state()
+        if STAR in state or STAR in targets:
+            self.steps[STAR] = Step(*STAR, (("gold", "fact_sales"), ("gold", "dim_customers"), ("gold", "dim_products")), (), gold.sales_star)
         needed: set[tuple[str, str]] = set()
         stack = list(targets)
         while stack:
@@ -211,8 +217,9 @@ class WarehouseRun:
                 continue
             needed.add(key)
             stack.extend(self.steps[key].inputs)
+            if STAR in self.steps and key == ("gold", "fact_sales"):
+                stack.append(STAR)  # both become current together
         force = set() if resume else set(targets)
-        state = wh.state()
         self._fingerprints = {}
         self._given = {
             k: fp

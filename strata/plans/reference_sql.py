@@ -730,6 +730,42 @@ FROM (SELECT customer_key, max(order_date) AS last_order_date, count(DISTINCT or
     FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY customer_key)"""
 )
 
+SALES_STAR_PUBLISH = _with(
+    """SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, count(*) AS row_count,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       count(DISTINCT c.country) AS countries, count(DISTINCT p.category) AS categories
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1"""
+)
+
+
+def _implausible(c: str) -> str:
+    return f"coalesce({c} <= 0 OR length(CAST({c} AS VARCHAR)) != 8 OR {c} > 20500101 OR {c} < 19000101, FALSE)"
+
+
+SALES_QUARANTINE = _with(
+    f"""SELECT * FROM (SELECT b.*, list_filter([
+    CASE WHEN {_implausible('sls_order_dt')} OR {_implausible('sls_ship_dt')} OR {_implausible('sls_due_dt')} THEN 'invalid_date' END,
+    CASE WHEN sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt THEN 'date_order' END,
+    CASE WHEN sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
+        OR sls_sales != CAST(sls_quantity AS BIGINT) * sls_price THEN 'amount' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM s_prd p WHERE p.prd_key = b.sls_prd_key) THEN 'unknown_product' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM s_cust c WHERE c.cst_id = b.sls_cust_id) THEN 'unknown_customer' END
+    ], lambda x: x IS NOT NULL) AS reasons FROM b_sales b) WHERE len(reasons) > 0"""
+)
+SALES_RECONCILIATION = _with(
+    f"""SELECT order_year, CAST(sum(raw) AS BIGINT) AS raw_sales, CAST(sum(filled) AS BIGINT) AS filled_sales,
+    CAST(sum(silver) - sum(raw) - sum(filled) AS BIGINT) AS corrected_sales, CAST(sum(gold) - sum(silver) AS BIGINT) AS repeated_sales,
+    CAST(sum(gold) AS BIGINT) AS gold_sales, CAST(sum(orphan) AS BIGINT) AS orphan_sales
+FROM (SELECT CAST(year({_date_int('sls_order_dt')}) AS INTEGER) AS order_year, coalesce(sls_sales, 0) AS raw,
+        CASE WHEN sls_sales IS NULL THEN coalesce(abs(sls_price) * CAST(sls_quantity AS BIGINT), 0) ELSE 0 END AS filled,
+        0 AS silver, 0 AS gold, 0 AS orphan FROM b_sales
+    UNION ALL SELECT CAST(year(sls_order_dt) AS INTEGER), 0, 0, coalesce(sls_sales, 0), 0, 0 FROM s_sales
+    UNION ALL SELECT CAST(year(order_date) AS INTEGER), 0, 0, 0, coalesce(sales_amount, 0),
+        CASE WHEN customer_key IS NULL OR product_key IS NULL THEN coalesce(sales_amount, 0) ELSE 0 END FROM fact_sales)
+GROUP BY order_year"""
+)
+
 # The warehouse catalog after a full refresh: every stored table and column.
 WAREHOUSE_TABLES, WAREHOUSE_COLUMNS = _catalog()
 

@@ -101,6 +101,20 @@ class Warehouse:
         df.write.parquet(f"{folder}/rows")
         self._builds[layer, name] = folder
 
+    def overwrite_split(self, df: DataFrame, flag: str, layer: str, true_name: str, false_name: str) -> None:
+        """Replace two tables in one pass: the rows for which the column ``flag`` is true, and those for which it is false."""
+        folder, tables = f"{self.root}/{layer}/{uuid.uuid4().hex}", {"true": true_name, "false": false_name}
+        self.log([(layer, name) for name in tables.values()], "started")
+        df.write.partitionBy(flag).parquet(folder)
+        for value, name in tables.items():
+            part = f"{folder}/{flag}={value}"
+            try:
+                self.spark.read.parquet(part)
+            except AnalysisException:  # no row went there
+                self.spark.createDataFrame([], df.drop(flag).schema).write.parquet(part)
+            self._builds[layer, name] = part
+        self.log([(layer, name) for name in tables.values()], "done")
+
     # -- write log ---------------------------------------------------------------
     def log(
         self,
@@ -134,6 +148,12 @@ class Warehouse:
         except AnalysisException:
             return False
 
+    def last_number(self, layer: str, name: str, prefix: str) -> int | None:
+        """The largest number that follows ``prefix`` in the names of a table's batches."""
+        named = (F.col("layer") == layer) & (F.col("table_name") == name) & F.col("fingerprint").startswith(prefix)
+        number = F.substr("fingerprint", F.lit(len(prefix) + 1)).try_cast("bigint")
+        return self._log().filter(named & (F.col("event") == "batch")).agg(F.max(number)).first()[0]
+
     def mark_applied(self, delivery: str) -> None:
         """Remember that a named delivery is in all tables."""
         self.log([("deliveries", "applied")], "batch", {("deliveries", "applied"): delivery})

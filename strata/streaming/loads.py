@@ -2,9 +2,8 @@
 
 Both run through ``foreachBatch``. The rows of a sales batch go to a folder named
 by stream and batch, so a batch that Spark replays after a failure replaces itself
-instead of being added twice. The customer upsert keeps its merge state in
-the query folder, starting from the customers already loaded, and publishes
-the cleansed table at the end of each run. Queries keep rows that came by a stream;
+instead of being added twice. The customer upsert keeps the streamed winners in
+the query folder and merges new ones into the stored table at the end of each run. Queries keep rows that came by a stream;
 only a job that rewrites the table itself drops them.
 """
 
@@ -84,23 +83,20 @@ def stream_customers_upsert(
     """Keep ``silver.crm_cust_info`` at the newest record per customer id while
     raw customer records stream in.
 
-    The winning record per id is kept in its raw (bronze) form, because the
-    silver ordering compares raw values, in a state table bucketed by a hash
-    of the id. Each micro-batch merges its records only into the buckets its
-    ids fall in (an id not seen before is inserted, a seen id is replaced when
-    the new record wins) and overwrites just those buckets. The merge is
-    idempotent and order-independent, so a replayed or re-split input ends in
-    the same winners. After the run the cleansed winners are published as
-    the silver table. Returns the silver table.
+    Streamed records compete with each other in their raw (bronze) form, because the silver ordering compares raw values. The
+    winner of each id is kept in the query folder, in buckets by a hash of the id, and a micro-batch rewrites only the buckets
+    that its ids fall in. At the end of a run, the winners that are new since the last one go into the silver table: an id that it
+    lacks is inserted, and a row of another load is replaced unless it has a newer create date. All other customers
+    stay as they are, load stamps included. Replaying or splitting the input anew ends in the same winners.
+    Returns the silver table.
     """
     layer, name = "silver", "crm_cust_info"
-    warehouse.create_namespaces([layer])
-    winners_path = f"{folder}/winners"
-    bronze_schema = schemas.BRONZE["crm_cust_info"]
+    winners_path, done = f"{folder}/winners", f"{folder} published "
+    state_schema = schemas.BRONZE[name] + ", _batch bigint, _bucket int"
 
     def current_winners() -> DataFrame | None:
         try:
-            return spark.read.schema(bronze_schema + ", _bucket int").parquet(winners_path)
+            return spark.read.schema(state_schema).parquet(winners_path)
         except AnalysisException:
             return None
 
@@ -108,32 +104,43 @@ def stream_customers_upsert(
         marker = _marker(folder, batch_id)
         if warehouse.has_batch(layer, name, marker):
             return
-        incoming, previous = bronze.bronze_customers(batch), current_winners()
-        if previous is None and warehouse.stored("bronze", name):
-            incoming = warehouse.table("bronze", name).unionByName(incoming)
-        incoming = incoming.filter(F.col("cst_id").isNotNull()).withColumn("_bucket", _bucket())
+        incoming, previous = bronze.bronze_customers(batch).filter("cst_id is not null"), current_winners()
+        incoming = incoming.withColumn("_batch", F.lit(batch_id).cast("bigint")).withColumn("_bucket", _bucket())
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-        if not touched:
-            warehouse.log([(layer, name)], "batch", {(layer, name): marker})
-            return
-        merged_input = incoming if previous is None else previous.filter(F.col("_bucket").isin(touched)).unionByName(
-            incoming
-        )
-        merged = latest_per_key(merged_input, "cst_id", silver.customer_record_order())
-        staging = f"{folder}/staging/{batch_id}"
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(winners_path)
-        )
+        if touched:
+            if previous is not None:
+                incoming = previous.filter(F.col("_bucket").isin(touched)).unionByName(incoming)
+            merged = latest_per_key(incoming, "cst_id", [*silver.customer_record_order(), F.asc("_batch")])
+            staging = f"{folder}/staging/{batch_id}"
+            merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+            (
+                spark.read.schema(state_schema).parquet(staging)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("_bucket")
+                .parquet(winners_path)
+            )
         warehouse.log([(layer, name)], "batch", {(layer, name): marker})
 
     _run(raw_stream.writeStream.foreachBatch(process), f"{folder}/checkpoint")
-    winners = current_winners()
+    stored, winners = _published(warehouse, layer, name, schemas.SILVER[name]), current_winners()
     if winners is None:
-        return _published(warehouse, layer, name, schemas.SILVER["crm_cust_info"])
-    warehouse.overwrite(silver.cleanse_customer_columns(winners.drop("_bucket"), loaded_at), layer, name, f"stream+{folder}")
+        return stored
+    last = warehouse.last_number(layer, name, done)
+    new = winners if last is None else winners.filter(F.col("_batch") > last)
+    newest = new.agg(F.max("_batch")).first()[0]
+    if newest is None:
+        return stored
+    merged = merged_customers(stored, silver.cleanse_customer_columns(new, loaded_at))
+    warehouse.overwrite(merged, layer, name, f"stream+{folder}")
+    warehouse.log([(layer, name)], "batch", {(layer, name): f"{done}{newest}"})
     return warehouse.table(layer, name)
+
+
+def merged_customers(stored: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Silver customers after streamed ones: a stored row stays only if no streamed row of its id is as new."""
+    renamed = streamed.select(*(F.col(c).alias(f"_new_{c}") for c in stored.columns))
+    older = F.col("_new_cst_create_date").isNull() & F.col("cst_create_date").isNotNull() | (F.col("_new_cst_create_date") < F.col("cst_create_date"))
+    keep = F.col("_new_cst_id").isNull() | F.coalesce(older, F.lit(False))
+    joined = stored.join(renamed, F.col("cst_id") == F.col("_new_cst_id"), "full").withColumn("_keep", keep)
+    return joined.select(*(F.when(F.col("_keep"), F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c) for c in stored.columns))

@@ -34,6 +34,8 @@ def _norm(v):
     if isinstance(v, (decimal.Decimal, float)):
         f = float(v)
         return None if math.isnan(f) else round(f, 6)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
