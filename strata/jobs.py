@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from strata.plans import analytics, baskets, dictionary, explore, gold, quality, sales_checks, silver
+from strata.plans import analytics, baskets, dictionary, explore, forecasts, gold, quality, recommendations, sales_checks, silver
 from strata.plans.deliveries import apply_delivery
 from strata.plans.pipeline import (
     BRONZE_TABLES,
@@ -634,6 +634,18 @@ def basket_rules(
     return baskets.basket_rules(baskets.order_baskets(_fact(run), _prod(run)), min_support, min_confidence)
 
 
+def product_recommendations(spark: SparkSession, source_dir: str, k: int = 10, cutoff: dt.date | None = None) -> DataFrame:
+    """The k products that each buying customer is most likely to buy next."""
+    run = current(spark, source_dir)
+    return recommendations.recommend_products(recommendations.purchases(_fact(run), _prod(run), cutoff), k)
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Units that each product will sell in the three months from ``cutoff`` on."""
+    run = current(spark, source_dir)
+    return forecasts.product_demand_forecast(run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info"), cutoff)
+
+
 # -- streaming ------------------------------------------------------------------------------
 def _stream_folder(spark: SparkSession, kind: str, landing_dir: str) -> str:
     key = hashlib.sha1(f"{warehouse_for(spark).root}|{landing_dir.rstrip('/')}".encode()).hexdigest()[:16]
