@@ -259,14 +259,16 @@ def warehouse_incremental_update(spark: SparkSession, delivery_dir: str, name: s
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored tables of the bronze, silver and gold namespaces, once the warehouse is current."""
-    current(spark, source_dir).register()
-    return dictionary.warehouse_tables(spark)
+    run = current(spark, source_dir)
+    run.register()
+    return dictionary.warehouse_tables(spark, tables=run.steps)
 
 
 def warehouse_columns(spark: SparkSession, source_dir: str, table_name: str | None = None) -> DataFrame:
     """Columns of the stored warehouse tables, or of one, with position, type and nullability."""
-    current(spark, source_dir).register()
-    return dictionary.warehouse_columns(spark, table_name=table_name)
+    run = current(spark, source_dir)
+    run.register()
+    return dictionary.warehouse_columns(spark, table_name=table_name, tables=run.steps)
 
 
 # -- exploration ------------------------------------------------------------------

@@ -19,7 +19,10 @@ COLUMNS_SCHEMA = (
 )
 
 
-def _stored_tables(spark: SparkSession, layers: Iterable[str]) -> list[tuple[str, str, str]]:
+def _stored_tables(
+    spark: SparkSession, layers: Iterable[str], tables: Iterable[tuple[str, str]] | None = None
+) -> list[tuple[str, str, str]]:
+    wanted = None if tables is None else set(tables)
     out = []
     for layer in layers:
         if not spark.catalog.databaseExists(layer):
@@ -27,22 +30,29 @@ def _stored_tables(spark: SparkSession, layers: Iterable[str]) -> list[tuple[str
         for t in spark.catalog.listTables(layer):
             if t.isTemporary or t.tableType == "TEMPORARY":
                 continue
+            if wanted is not None and (layer, t.name) not in wanted:
+                continue  # of another warehouse that the session has used
             kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
             out.append((layer, t.name, kind))
     return sorted(out)
 
 
-def warehouse_tables(spark: SparkSession, layers: Iterable[str] = LAYERS) -> DataFrame:
-    """Stored tables and views of the layer namespaces (session-only views excluded)."""
-    return spark.createDataFrame(_stored_tables(spark, layers), TABLES_SCHEMA)
+def warehouse_tables(
+    spark: SparkSession, layers: Iterable[str] = LAYERS, tables: Iterable[tuple[str, str]] | None = None
+) -> DataFrame:
+    """Stored tables and views of the layer namespaces (session-only views excluded), or those of them in ``tables``."""
+    return spark.createDataFrame(_stored_tables(spark, layers, tables), TABLES_SCHEMA)
 
 
 def warehouse_columns(
-    spark: SparkSession, layers: Iterable[str] = LAYERS, table_name: str | None = None
+    spark: SparkSession,
+    layers: Iterable[str] = LAYERS,
+    table_name: str | None = None,
+    tables: Iterable[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Columns of the stored tables with 1-based position, type and nullability."""
     rows = []
-    for layer, name, _ in _stored_tables(spark, layers):
+    for layer, name, _ in _stored_tables(spark, layers, tables):
         if table_name is not None and name != table_name:
             continue
         for pos, col in enumerate(spark.catalog.listColumns(f"{layer}.{name}"), start=1):

@@ -21,8 +21,19 @@ def duck(sf):
     return duck_connection(sf)
 
 
+@pytest.fixture
+def own_warehouse(spark, scratch, name):
+    """For the data dictionary, whose SQL lists what a full refresh stores: a warehouse in which nothing more was published."""
+    if name in ("warehouse_tables", "warehouse_columns"):
+        spark.conf.set("strata.warehouseRoot", f"{scratch}/dictionary")
+        yield
+        spark.conf.unset("strata.warehouseRoot")
+    else:
+        yield
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf, duck, name):
+def test_query_matches_reference_sql(spark, sf, duck, own_warehouse, name):
     expected = duck.execute(reference_sql.queries()[name]).fetchall()
     got = getattr(jobs, name)(spark, sf).collect()
     assert diff(got, expected) is None
