@@ -338,13 +338,15 @@ def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     two. Adds ``n_bytes``, ``n_removed`` and ``n_spans`` (stretches removed); other columns pass through, apart
     from older ones with these names. Strings never span two documents and are judged on the texts as given. Null stays null; texts under ``WIDTH`` bytes
     are kept. ``doc_id`` names a text: rows that share one are not compared with each other, and what repeats in
-    one of them is cut from all.
+    one of them is cut from all. Rows without an id come after all others, in an order that their texts decide; equal texts among them are treated alike.
     """
-    spans = _repeated(documents.select("doc_id", "text"))
-    spans = spans.groupBy("doc_id").agg(F.collect_list("start").alias("__starts"), F.collect_list("count").alias("__counts"))
+    nameless = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    key = F.coalesce(F.col("doc_id").cast("long"), nameless)
+    spans = _repeated(documents.select(key.alias("doc_id"), "text"))
+    spans = spans.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list("start").alias("__starts"), F.collect_list("count").alias("__counts"))
     added = {"text": T.StringType() if as_text else T.BinaryType(), "n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType()}
     others = [c for c in documents.columns if c not in added]
-    rows = documents.select(*others, "text").join(spans, "doc_id", "left")
+    rows = documents.select(*others, "text", key.alias("__id")).join(spans, "__id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
