@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.sources.storage import ensure_checkpoint_dir
@@ -109,12 +109,22 @@ def hash_tree(found: DataFrame, steps: list[tuple[str, int]]) -> list[DataFrame]
     return levels
 
 
+#: What a record that has only moved keeps.
+WHOLE = ("segment", "record_id", "digest")
+
+
+def _numbered(found: DataFrame, *by: str) -> DataFrame:
+    """Records with their number (``nth``) among those that are alike in some columns."""
+    return found.withColumn("nth", F.row_number().over(Window.partitionBy(*by).orderBy("offset")))
+
+
 def audit_replicas(spark: SparkSession, original: str, replica: str) -> DataFrame:
     """The records in which a replica differs from the original archive, if any.
 
     Columns: ``segment``, ``offset``, ``length``, ``record_id`` and ``status`` (``changed``, ``missing`` from the replica,
     or ``unexpected`` in it). Where the roots are equal no branch is looked at. A record whose length changed
-    moves the ones behind it, which are then reported too, as their offsets no longer hold.
+    moves the ones behind it. Those are still whole, so they are found again by identifier and digest and not reported. A record
+    whose identifier was damaged is missing under the old one and unexpected under the new one.
     """
     ensure_checkpoint_dir(spark)
     found = [read_records(spark, path).checkpoint() for path in (original, replica)]
@@ -131,8 +141,9 @@ def audit_replicas(spark: SparkSession, original: str, replica: str) -> DataFram
         if wrong.isEmpty():
             break
     wrong = wrong.withColumnRenamed("place", "offset")
-    mine, theirs = (f.drop("digest").join(wrong, ["segment", "offset"], "left_semi") for f in found)
-    theirs = theirs.select("segment", "offset", F.col("length").alias("other_length"), F.col("record_id").alias("other_id"))
+    mine, theirs = (_numbered(f.join(wrong, ["segment", "offset"], "left_semi"), *WHOLE) for f in found)
+    mine, theirs = (_numbered(side.join(other, [*WHOLE, "nth"], "left_anti"), "segment", "record_id") for side, other in ((mine, theirs), (theirs, mine)))
+    theirs = theirs.select("segment", "record_id", "nth", F.col("offset").alias("other_offset"), F.col("length").alias("other_length"))
     status = F.when(F.col("other_length").isNull(), "missing").when(F.col("length").isNull(), "unexpected").otherwise("changed")
-    return mine.join(theirs, ["segment", "offset"], "full").select(
-        "segment", "offset", F.coalesce("length", "other_length").alias("length"), F.coalesce("record_id", "other_id").alias("record_id"), status.alias("status"))
+    return mine.join(theirs, ["segment", "record_id", "nth"], "full").select(
+        "segment", F.coalesce("offset", "other_offset").alias("offset"), F.coalesce("length", "other_length").alias("length"), "record_id", status.alias("status"))

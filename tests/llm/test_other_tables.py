@@ -89,3 +89,15 @@ def test_audit_names_the_damaged_records(spark, scratch):
     assert warc.audit_replicas(spark, f"{folder}/a", f"{folder}/a").count() == 0
     found = warc.audit_replicas(spark, f"{folder}/a", f"{folder}/b").collect()
     assert {(r.record_id, r.status) for r in found} == {(f"urn:page:{i}", "changed") for i in range(27, 3000, 50)}
+
+
+def test_a_record_that_grew_does_not_blame_the_ones_behind_it(spark, scratch):
+    # pages made up for the test; some are repeated, one grows, one goes and one is new
+    rows = [(i - i % 7 // 6, f"http://a.org/{i}", f"<p>{i - i % 7 // 6}</p>") for i in range(300)]
+    folder = f"{scratch}/{uuid.uuid4().hex}"
+    schema = "page_id long, url string, html string"
+    warc.write_archive(spark.createDataFrame(rows, schema).coalesce(1), f"{folder}/a")
+    replica = [(i, u, h + "!" if i == 22 else h) for i, u, h in rows if i != 100] + [(1000, "http://a.org/new", "new")]
+    warc.write_archive(spark.createDataFrame(replica, schema).coalesce(1), f"{folder}/b")
+    found = warc.audit_replicas(spark, f"{folder}/a", f"{folder}/b").collect()
+    assert sorted((r.record_id, r.status) for r in found) == [("urn:page:100", "missing"), ("urn:page:1000", "unexpected"), ("urn:page:22", "changed")]
