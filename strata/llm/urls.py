@@ -1,7 +1,7 @@
 """URL filters: allow and block rules for hosts and path prefixes.
 
-A URL is expanded into every suffix of its host with every path prefix that some rule is
-long enough for. Expressions meet the rules on the first bytes of their digest; the full digest then
+A URL is expanded into the suffixes of its host and the prefixes of its path that are as long as those
+of some rule. Expressions meet the rules on the first bytes of their digest; the full digest then
 decides, and the longest fitting rule wins. All steps are DataFrame functions.
 """
 
@@ -31,6 +31,11 @@ def _digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat(host, F.lit("\n"), path), 256)
 
 
+def _labels(host: str) -> Column:
+    """How many parts the dots of a host make."""
+    return F.length(host) - F.length(F.translate(host, ".", "")) + 1
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
     """Every page with ``host``, ``path``, the winning ``rule`` (null if none fits) and its ``verdict``.
 
@@ -38,19 +43,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     starts with the rule's path; the longest wins, then the one with the longer host, then ``block`` before
     ``allow``. Pages keep their other columns and repeated rows; equal URLs are judged once. A null URL,
     or one without ``://``, has an empty host and path, which only a rule with an empty host fits. The different
-    lengths of rule paths, no more than a path is long, are read first.
+    sizes of rules (labels of the host, length of the path) are read first, so that a URL gives one expression for each size that
+    fits it, however long it is.
     """
     rules = rules.select(F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"), F.length("path").alias("path_length"),
-                         "verdict", _digest(F.col("host"), F.col("path")).alias("full"))
+                         _labels("host").alias("labels"), "verdict", _digest(F.col("host"), F.col("path")).alias("full"))
     rules = rules.withColumn("short", F.left("full", F.lit(SHORT)))
-    lengths = F.array(*[F.lit(r[0]) for r in rules.select("path_length").distinct().sort("path_length").collect()]).cast("array<int>")
+    sizes = rules.select("labels", "path_length").distinct().sort("labels", "path_length").collect()
+    sizes = F.array(*[F.struct(F.lit(r[0]).alias("labels"), F.lit(r[1]).alias("length")) for r in sizes]).cast("array<struct<labels:int,length:int>>")
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
 
-    labels = F.split("host", r"\.", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    urls = pages.select("host", "path").distinct().select("host", "path", F.explode(suffixes).alias("suffix"))
-    urls = urls.select("*", F.explode(F.filter(lengths, lambda n: n <= F.length("path"))).alias("n"))
-    urls = urls.withColumn("digest", _digest(F.col("suffix"), F.substring("path", F.lit(1), F.col("n"))))
+    urls = pages.select("host", "path").distinct().withColumn("labels", _labels("host"))
+    fitting = F.filter(sizes, lambda size: (size["labels"] <= F.col("labels")) & (size["length"] <= F.length("path")))
+    urls = urls.select("host", "path", F.explode(fitting).alias("size"))
+    suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("size.labels"))
+    urls = urls.withColumn("digest", _digest(suffix, F.substring("path", F.lit(1), F.col("size.length"))))
     met = urls.withColumn("short", F.left("digest", F.lit(SHORT))).join(rules, "short").filter("digest = full")
     order = F.struct(F.length("rule"), "host_length", "verdict", "rule")
     best = met.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), order).alias("best"))

@@ -42,6 +42,26 @@ def test_longest_url_rule_wins(spark):
     assert all((r.rule, r.verdict) == want[r.url] and r.digest == "mine" for r in got)
 
 
+def test_url_verdicts_match_brute_force(spark):
+    rng = random.Random(3)
+    hosts = [".".join(rng.choices(["a", "b", "org", ""], k=rng.randint(1, 4))) for _ in range(60)]
+    paths = ["/" + "".join(rng.choices("x/1", k=rng.randint(0, 4))) for _ in range(60)] + [""]
+    rules = list({(rng.choice(hosts), rng.choice(paths)): rng.choice(["allow", "block"]) for _ in range(40)}.items())
+    rules = [(*key, verdict) for key, verdict in rules] + [("org", "/" + "x" * 9000, "block")]
+    made_up = [(rng.choice(hosts), rng.choice(paths)) for _ in range(400)] + [("a." * 50_000 + "org", "/" + "x" * 20_000)]
+
+    def best(host, path):
+        fits = [r for r in rules if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])]
+        return max(fits, key=lambda r: (len(r[0] + r[1]), len(r[0]), r[2], r[0] + r[1]), default=("", None, "allow"))
+
+    pages = spark.createDataFrame([(i, f"http://{h}{p}") for i, (h, p) in enumerate(made_up)], "page_id long, url string")
+    schema = "host string, path string, verdict string"
+    for r in urls.judge_urls(pages, spark.createDataFrame(rules, schema)).collect():
+        host, path, verdict = best(*made_up[r.page_id])
+        assert (r.rule, r.verdict) == (None if path is None else host + path, verdict)
+    assert {r.verdict for r in urls.judge_urls(pages, spark.createDataFrame([], schema)).collect()} == {"allow"}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     random.Random(1).shuffle(links)
