@@ -24,6 +24,8 @@ WINDOW, NEIGHBOURS = 16, 32
 #: Bits of a filter, features that it holds, and bits that one feature sets.
 BITS, FEATURES, PROBES = 2048, 128, 5
 ENCODED = -(-BITS // 8 // 3) * 4
+#: Filters of each text that are compared at a time.
+BLOCK = 1024
 
 
 def _equal_pairs(data: np.ndarray) -> np.ndarray:
@@ -83,14 +85,26 @@ def parsed(text: str) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """0 to 1: each filter of the longer chain with its best match in the other, by the bits it has set."""
+    """0 to 1: each filter of the longer chain with its best match in the other, by the bits it has set.
+
+    A filter that the other chain has too is its own best match; the rest are compared in blocks, so that memory
+    does not grow with the texts.
+    """
     if len(a) < len(b) or (len(a) == len(b) and a.tobytes() < b.tobytes()):
         a, b = b, a
-    x, y = (np.unpackbits(side, axis=1).astype(np.float32) for side in (a, b))
-    m, n = x.sum(1), y.sum(1)
-    chance = np.outer(m, n) / BITS
-    overlap = (x @ y.T - chance) / np.maximum(np.maximum.outer(m, n) - chance, 1)
-    return float(np.clip(np.average(overlap.max(1), weights=m), 0, 1))
+    weights = np.bitwise_count(a).sum(1, dtype=np.int64)
+    shared = {row.tobytes() for row in b}
+    best = np.array([float(row.tobytes() in shared) for row in a], np.float32)
+    open_rows = np.flatnonzero(best == 0)
+    for rows in np.split(open_rows, range(BLOCK, len(open_rows), BLOCK)):
+        x = np.unpackbits(a[rows], axis=1).astype(np.float32)
+        for start in range(0, len(b), BLOCK):
+            y = np.unpackbits(b[start : start + BLOCK], axis=1).astype(np.float32)
+            m, n = x.sum(1), y.sum(1)
+            chance = np.outer(m, n) / BITS
+            overlap = (x @ y.T - chance) / np.maximum(np.maximum.outer(m, n) - chance, 1)
+            best[rows] = np.maximum(best[rows], overlap.max(1))
+    return float(np.clip(np.average(best, weights=weights), 0, 1))
 
 
 def chains(texts: list[str]) -> list[np.ndarray]:
@@ -111,11 +125,11 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next``.
     Documents follow each other by descending ``doc_id`` (equal ones by text), and the first follows the last.
-    Null counts as empty. Documents are dealt into ranges between chosen ids; the first document of a range
+    Null counts as empty. A document without an id has no place in that order and is left out. Documents are dealt into ranges between chosen ids; the first document of a range
     also goes to the range before, so that each task has every neighbour it needs and texts are shuffled once.
     """
     spark = documents.sparkSession
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / (4 * parts) for i in range(1, 4 * parts + 1)]
     heads = rows.agg(F.percentile_approx("doc_id", shares, 100 * len(shares)), F.max("doc_id")).first()

@@ -1,6 +1,6 @@
 """Quality scores from supervised subword embeddings.
 
-A text is the mean of learned vectors of its words and character n-grams, each found
+A text is the mean of learned vectors of its words, word pairs and character n-grams, each found
 by hashing; a softmax over the two labels gives the score. The model is fitted with
 numpy by stochastic gradient descent on a bounded sample of labelled texts. Features are
 counted where the texts are, for fitting as for scoring, and texts are read whole.
@@ -21,8 +21,6 @@ from strata.llm.arrays import mixed, span_hashes, text_slices, window_hashes, wo
 
 #: Most labelled texts that a model is fitted on.
 SAMPLE_TEXTS = 4000
-#: Row of the table that stands for a word said twice in a row.
-REPEAT = 0
 #: Scores from here on count as good.
 LEAST_SCORE = 0.3
 
@@ -35,13 +33,13 @@ class Subwords:
     lengths: tuple[int, ...] = (3, 4)
 
     def features(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Table rows and text rows of all words, of words that repeat the one before, and of the n-grams of each length."""
+        """Table rows and text rows of all words, of pairs of neighbouring words, and of the n-grams of each length."""
         shift = np.uint64(64 - self.bits)
         starts, ends, rows = words(data, offsets)
         hashes = span_hashes(data, starts, ends)
-        again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])) + 1
+        first = np.flatnonzero(rows[1:] == rows[:-1])
         yield (hashes >> shift).astype(np.int32), rows
-        yield np.full(len(again), REPEAT, np.int32), rows[again]
+        yield (mixed(hashes[first] + np.uint64(3) * hashes[first + 1]) >> shift).astype(np.int32), rows[first]
         chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         heads = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
         row = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(heads))
