@@ -25,7 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from strata.plans import analytics, baskets, dictionary, explore, forecasts, gold, quality, recommendations, sales_checks, silver
+from strata.plans import (
+    analytics,
+    baskets,
+    dictionary,
+    explore,
+    forecasts,
+    gold,
+    quality,
+    recommendations,
+    sales_changes,
+    sales_checks,
+    silver,
+)
 from strata.plans.deliveries import apply_delivery
 from strata.plans.pipeline import (
     BRONZE_TABLES,
@@ -600,6 +612,11 @@ def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_checks.sales_reconciliation(*_pair(run, "crm_sales_details"), _fact(run))
 
 
+def sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's sales have changed since the month was closed, from ``crm_sales_changes.parquet``."""
+    return sales_changes.sales_restatement(spark.read.parquet(f"{source_dir}/crm_sales_changes.parquet"))
+
+
 # -- product history, cohorts and fulfilment ---------------------------------------------
 def product_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated sales per product version valid on the order date."""

@@ -766,6 +766,29 @@ FROM (SELECT CAST(year({_date_int('sls_order_dt')}) AS INTEGER) AS order_year, c
 GROUP BY order_year"""
 )
 
+SALES_RESTATEMENT = f"""WITH log AS (
+  SELECT *, date_trunc('month', {_date_int('sls_order_dt')}) AS order_month,
+      CAST(coalesce(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+              OR sls_sales != CAST(coalesce(sls_quantity, 0) AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+          THEN coalesce(sls_quantity, 0) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END, 0) AS BIGINT) AS amount
+  FROM crm_sales_changes),
+months AS (SELECT DISTINCT order_month AS m FROM log WHERE order_month IS NOT NULL),
+states AS (
+  SELECT m, closing, sls_ord_num, sls_line_num, chg_op, order_month, amount
+  FROM months CROSS JOIN (VALUES (TRUE), (FALSE)) AS v(closing)
+  JOIN log ON NOT closing OR chg_dt <= CAST(strftime(last_day(m), '%Y%m%d') AS INTEGER)
+  QUALIFY row_number() OVER (PARTITION BY m, closing, sls_ord_num, sls_line_num ORDER BY chg_seq DESC, chg_dt NULLS FIRST,
+      chg_op NULLS FIRST, sls_prd_key NULLS FIRST, sls_cust_id NULLS FIRST, sls_order_dt NULLS FIRST, sls_ship_dt NULLS FIRST,
+      sls_due_dt NULLS FIRST, sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST) = 1),
+sold AS (
+  SELECT m, max(amount) FILTER (WHERE closing) AS was, max(amount) FILTER (WHERE NOT closing) AS now
+  FROM states WHERE chg_op IS DISTINCT FROM 'D' AND order_month = m GROUP BY m, sls_ord_num, sls_line_num)
+SELECT CAST(m AS DATE) AS order_month, CAST(coalesce(sum(was), 0) AS BIGINT) AS closed_sales,
+    CAST(coalesce(sum(now) FILTER (WHERE was IS NULL), 0) AS BIGINT) AS late_sales,
+    CAST(coalesce(sum(was) FILTER (WHERE now IS NULL), 0) AS BIGINT) AS withdrawn_sales,
+    CAST(coalesce(sum(now - was), 0) AS BIGINT) AS corrected_sales, CAST(coalesce(sum(now), 0) AS BIGINT) AS current_sales
+FROM sold GROUP BY m ORDER BY m"""
+
 # The warehouse catalog after a full refresh: every stored table and column.
 WAREHOUSE_TABLES, WAREHOUSE_COLUMNS = _catalog()
 

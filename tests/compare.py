@@ -12,6 +12,7 @@ RAW_TABLES = (
     "crm_cust_info",
     "crm_prd_info",
     "crm_sales_details",
+    "crm_sales_changes",
     "erp_cust_az12",
     "erp_loc_a101",
     "erp_px_cat_g1v2",
