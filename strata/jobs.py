@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from strata.plans import (
     analytics,
     baskets,
+    customer_records,
     dictionary,
     explore,
     forecasts,
@@ -640,6 +641,11 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_cohorts(_fact(current(spark, source_dir)))
 
 
+def customer_data_export(spark: SparkSession, source_dir: str, requests: DataFrame) -> DataFrame:
+    """Every stored row about the customers whose ``customer_id`` is in ``requests``."""
+    return customer_records.customer_data_export(current(spark, source_dir), requests)
+
+
 def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order month: days to ship, late lines and lines shipped before ordering."""
     return analytics.order_fulfilment_times(current(spark, source_dir).table("silver", "crm_sales_details"))
