@@ -2,8 +2,8 @@
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.joins import left_join_lookup
-from strata.operators.keys import dense_keys
+from strata.operators.keys import dense_keys, rows_up_to
 from strata.operators.ranking import top_k
 from strata.operators.versions import with_validity_end
 
-__all__ = ["dense_keys", "latest_per_key", "left_join_lookup", "top_k", "with_validity_end"]
+__all__ = ["dense_keys", "latest_per_key", "left_join_lookup", "rows_up_to", "top_k", "with_validity_end"]

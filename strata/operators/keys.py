@@ -60,3 +60,18 @@ def dense_keys(
             *columns,
         )
     )
+
+
+def rows_up_to(df: DataFrame, value: str, count_name: str, block_bits: int = 16) -> DataFrame:
+    """For every different ``value``, how many rows have it or a lower one.
+
+    Rows are counted by value first, so a value that most rows share is one row from then on. The counts are summed up
+    within blocks of neighbouring values, and the far fewer sums of blocks over all of them. Rows without a value are left out.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_rows"))
+    numbered = dense_keys(counts, [F.asc(value)], "_number").withColumn("_block", F.shiftright("_number", block_bits))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = numbered.groupBy("_block").agg(F.sum("_rows").alias("_sum"))
+    blocks = blocks.select("_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    inside = F.sum("_rows").over(Window.partitionBy("_block").orderBy("_number"))
+    return numbered.join(F.broadcast(blocks), "_block").select(value, (F.col("_before") + inside).cast("bigint").alias(count_name))

@@ -19,7 +19,7 @@ from strata.functions import (
     trend_label,
     whole_months,
 )
-from strata.operators import dense_keys, left_join_lookup
+from strata.operators import left_join_lookup, rows_up_to
 from strata.operators.joins import DEFAULT_BROADCAST_ROWS
 from strata.sources.storage import ensure_checkpoint_dir
 
@@ -424,8 +424,7 @@ def customer_rfm(fact: DataFrame) -> DataFrame:
     scores = {"recency_score": "last_order_date", "frequency_score": "total_orders", "monetary_score": "total_sales"}
     scored = rows
     for score, measure in scores.items():
-        places = dense_keys(rows.select(F.col(measure).alias("_value")), [F.asc("_value")], "_place")
-        fifth = F.ceil(F.max("_place") * 5 / customers).cast("int")
-        values = places.groupBy("_value").agg(fifth.alias(score))
+        reached = rows_up_to(rows.select(F.col(measure).alias("_value")), "_value", "_reached")
+        values = reached.select("_value", F.ceil(F.col("_reached") * 5 / customers).cast("int").alias(score))
         scored = left_join_lookup(scored, values, measure, "_value", keys_from=rows).drop("_value")
     return scored.select(*rows.columns, *scores)

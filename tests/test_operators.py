@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import frequent_keys
-from strata.operators import dense_keys, latest_per_key, left_join_lookup, top_k
+from strata.operators import dense_keys, latest_per_key, left_join_lookup, rows_up_to, top_k
 
 
 def test_dense_keys_match_global_row_number(spark):
@@ -69,3 +69,10 @@ def test_top_k_orders_ties_and_nulls(spark):
     assert [r.name for r in top] == [None, "a", "b"]
     bottom = top_k(df, [F.asc_nulls_first("x"), F.asc_nulls_first("name")], 2).collect()
     assert [r.name for r in bottom] == ["c", "d"]
+
+
+def test_rows_up_to_a_value_across_blocks(spark):
+    values = [5] * 300 + list(range(-20, 20)) + [None, None]
+    got = rows_up_to(spark.createDataFrame([(v,) for v in values], "v int"), "v", "n", block_bits=2).collect()
+    known = [v for v in values if v is not None]
+    assert sorted(map(tuple, got)) == [(v, sum(x <= v for x in known)) for v in sorted(set(known))]
