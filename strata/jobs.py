@@ -35,6 +35,7 @@ from strata.plans import (
     gold,
     quality,
     recommendations,
+    returns,
     sales_changes,
     sales_checks,
     silver,
@@ -671,6 +672,11 @@ def product_demand_forecast(spark: SparkSession, source_dir: str, cutoff: dt.dat
     return forecasts.product_demand_forecast(run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info"), cutoff)
 
 
+def customer_return_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date | None = None) -> DataFrame:
+    """How likely each customer is to order again in the three months from ``cutoff`` on."""
+    return returns.customer_return_forecast(_fact(current(spark, source_dir)), cutoff)
+
+
 # -- streaming ------------------------------------------------------------------------------
 def _stream_folder(spark: SparkSession, kind: str, landing_dir: str) -> str:
     key = hashlib.sha1(f"{warehouse_for(spark).root}|{landing_dir.rstrip('/')}".encode()).hexdigest()[:16]

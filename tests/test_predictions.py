@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.plans import forecasts, recommendations
+from strata.plans import forecasts, recommendations, returns
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +87,34 @@ def test_forecasts_ignore_later_lines_and_start_small(spark):
     got = forecasts.product_demand_forecast(sales, products, dt.date(2024, 5, 1)).collect()
     assert {tuple(r) for r in got} == {("p", dt.date(2024, m, 1), 4.0) for m in (5, 6, 7)}
     assert forecasts.product_demand_forecast(sales.limit(0), products).count() == 0
+
+
+@pytest.mark.parametrize("cutoff", [None, dt.date(2023, 10, 1)])
+def test_return_probabilities_beat_the_mean(run, cutoff):
+    fact = run.table("gold", "fact_sales")
+    got = {r.customer_key: r for r in returns.customer_return_forecast(fact, cutoff).collect()}
+    start = cutoff or dt.date(2024, 4, 1)
+    last, back = {}, set()
+    for customer, day in fact.filter("order_date is not null and customer_key is not null").select("customer_key", "order_date").collect():
+        if day < start:
+            last[customer] = max(day, last.get(customer, day))
+        elif day < start.replace(month=(start.month + 2) % 12 + 1, year=start.year + (start.month > 9)):
+            back.add(customer)
+    assert {c: r.last_order_date for c, r in got.items()} == last
+    assert len(back & set(last)) >= 500
+    mean = len(back & set(last)) / len(last)
+    error = sum((r.return_probability - (c in back)) ** 2 for c, r in got.items()) / len(last)
+    assert error <= 0.97 * mean * (1 - mean)
+
+
+def test_return_probabilities_use_earlier_lines_only(spark):
+    rows = [(1, "a", dt.date(2024, 1, 5)), (1, "b", dt.date(2024, 3, 9)), (2, "c", dt.date(2024, 2, 1)), (3, "d", dt.date(2024, 5, 2)),
+            (None, "e", dt.date(2024, 1, 1)), (4, "f", None)]
+    schema = "customer_key long, order_number string, order_date date"
+    day = dt.date(2024, 5, 1)
+    got = returns.customer_return_forecast(spark.createDataFrame(rows, schema), day).collect()
+    again = returns.customer_return_forecast(spark.createDataFrame([*rows[:3] * 3, (1, "z", day)], schema), day).collect()
+    assert sorted(got) == sorted(again) and {(r[0], r[1]) for r in got} == {(1, rows[1][2]), (2, rows[2][2])}
+    assert all(0 < r.return_probability < 1 for r in got)
+    assert {r[2] for r in returns.customer_return_forecast(spark.createDataFrame(rows[:1], schema), dt.date(2024, 2, 1)).collect()} == {0.5}
+    assert returns.customer_return_forecast(spark.createDataFrame([], schema)).count() == 0
