@@ -20,7 +20,7 @@ from strata.functions import (
     whole_months,
 )
 from strata.operators import left_join_lookup, rows_up_to
-from strata.operators.joins import DEFAULT_BROADCAST_ROWS
+from strata.operators.joins import DEFAULT_BROADCAST_ROWS, frequent_keys
 from strata.sources.storage import ensure_checkpoint_dir
 
 # Relative standard deviation of the approximate distinct counts (HyperLogLog++).
@@ -255,12 +255,23 @@ def approx_monthly_customers(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFr
 
 
 def approx_product_reach(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Exact sales with approximate distinct customers and orders per product key."""
-    return fact.groupBy("product_key").agg(
-        F.sum("sales_amount").cast("bigint").alias("total_sales"),
-        F.approx_count_distinct("customer_key", rsd).cast("bigint").alias("approx_customers"),
-        F.approx_count_distinct("order_number", rsd).cast("bigint").alias("approx_orders"),
-    )
+    """Exact sales with approximate distinct customers and orders per product key.
+
+    A sketch takes the same memory for every product. So lines are first brought together by product, and each task holds the sketches
+    of its own products only. The few products with a large share of the lines stay spread over all tasks.
+    """
+    frequent = F.col("product_key").isNull() | F.col("product_key").isin(frequent_keys(fact, "product_key"))
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = fact.select("product_key", "customer_key", "order_number", "sales_amount")
+
+    def reach(part: DataFrame) -> DataFrame:
+        return part.groupBy("product_key").agg(
+            F.sum("sales_amount").cast("bigint").alias("total_sales"),
+            F.approx_count_distinct("customer_key", rsd).cast("bigint").alias("approx_customers"),
+            F.approx_count_distinct("order_number", rsd).cast("bigint").alias("approx_orders"),
+        )
+
+    return reach(lines.filter(frequent)).union(reach(lines.filter(~frequent).repartition(tasks, "product_key")))
 
 
 def lines_with_valid_version(

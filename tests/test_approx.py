@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.plans import analytics
 
 
 def _within(estimate: int, exact: int) -> bool:
@@ -40,3 +41,16 @@ def test_product_reach_estimate(spark, data_root):
         a = approx[key]
         assert a.total_sales == e.s
         assert _within(a.approx_customers, e.c) and _within(a.approx_orders, e.o)
+
+
+def test_product_reach_keeps_the_sketches_of_a_product_together(spark):
+    """Half of the lines are of one product and some have none; the others are dealt by product before they are counted."""
+    lines = spark.range(4000).selectExpr(
+        "if(id % 2 = 0, 0, nullif(id % 300, 7)) as product_key", "id % 900 as customer_key", "concat('SO', id % 1500) as order_number",
+        "cast(id % 50 as int) as sales_amount")
+    got = analytics.approx_product_reach(lines)
+    plain = lines.groupBy("product_key").agg(
+        F.sum("sales_amount").alias("total_sales"), F.approx_count_distinct("customer_key", analytics.APPROX_RSD),
+        F.approx_count_distinct("order_number", analytics.APPROX_RSD))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, plain.collect())))
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
