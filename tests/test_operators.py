@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import frequent_keys
-from strata.operators import dense_keys, latest_per_key, left_join_lookup, rows_up_to, top_k
+from strata.operators import dense_keys, latest_per_key, left_join_lookup, measures_with_distinct, rows_up_to, top_k
+from strata.plans.reports import report_products
 
 
 def test_dense_keys_match_global_row_number(spark):
@@ -76,3 +79,23 @@ def test_rows_up_to_a_value_across_blocks(spark):
     got = rows_up_to(spark.createDataFrame([(v,) for v in values], "v int"), "v", "n", block_bits=2).collect()
     known = [v for v in values if v is not None]
     assert sorted(map(tuple, got)) == [(v, sum(x <= v for x in known)) for v in sorted(set(known))]
+
+
+def test_distinct_counts_do_not_repeat_the_measures_for_every_row(spark):
+    rows = [(i % 4 or None, i % 3 or None, f"o{i % 5}", None if i % 4 == 1 else i) for i in range(60)]
+    df = spark.createDataFrame(rows, "k int, a int, b string, v int")
+    out = measures_with_distinct(df, "k", [F.sum("v").alias("total"), F.min("v").alias("least")], {"as": "a", "bs": "b"})
+    expected = df.groupBy("k").agg(F.sum("v"), F.min("v"), F.count_distinct("a"), F.count_distinct("b"))
+    assert set(map(tuple, out.select("k", "total", "least", "as", "bs").collect())) == set(map(tuple, expected.collect()))
+    assert out.count() == 4
+    assert "Expand" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_product_report_counts_orders_and_customers_apart(spark):
+    fact = spark.createDataFrame(
+        [("o1", 1, 7, dt.date(2024, 1, 5), 10, 1), ("o1", 1, 7, dt.date(2024, 1, 5), 10, 1), ("o2", 1, None, dt.date(2024, 3, 5), 20, 2)],
+        "order_number string, product_key bigint, customer_key bigint, order_date date, sales_amount int, quantity int")
+    products = spark.createDataFrame([(1, "Tent", "Outdoor", "Tents", 5)], "product_key bigint, product_name string, category string, subcategory string, cost int")
+    report = report_products(fact, products, dt.date(2024, 5, 1))
+    assert report.select("total_orders", "total_customers", "total_sales", "total_quantity").collect() == [(2, 1, 40, 4)]
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
