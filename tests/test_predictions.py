@@ -61,6 +61,16 @@ def test_recommendations_follow_what_similar_customers_bought(spark):
     assert len(found[1000]) == len(found[5]) == 2 and 1002 not in found
 
 
+def test_large_customers_are_offered_products_from_later_parts_of_the_lists(spark):
+    lists = [(c, i, f"p{i}", 1 / i) for c in (None, "camp") for i in range(1, 8 if c else 12)]
+    needs = [(1, None, 1), (2, None, 3), (2, "camp", 3), (3, None, 4), (4, "camp", 7), (5, "camp", 9), (6, None, 20)]
+    got = recommendations.offered_products(
+        spark.createDataFrame(needs, "customer_key long, _category string, need int"),
+        spark.createDataFrame(lists, "category_id string, place int, product_number string, share double"), head=3)
+    expected = [(customer, p, share) for customer, own, need in needs for c, i, p, share in lists if c == own and i <= need]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize("cutoff", [None, dt.date(2023, 10, 1), dt.date(2022, 4, 1)])
 def test_forecasts_beat_last_years_months(run, cutoff):
     sales, products = run.table("silver", "crm_sales_details"), run.table("silver", "crm_prd_info")
