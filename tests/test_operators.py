@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import frequent_keys
-from strata.operators import dense_keys, latest_per_key, left_join_lookup, measures_with_distinct, rows_up_to, top_k
+from strata.operators import dense_keys, latest_per_key, left_join_lookup, measures_of_small_groups, measures_with_distinct, rows_up_to, top_k
 from strata.plans.reports import report_products
 
 
@@ -99,3 +99,15 @@ def test_product_report_counts_orders_and_customers_apart(spark):
     report = report_products(fact, products, dt.date(2024, 5, 1))
     assert report.select("total_orders", "total_customers", "total_sales", "total_quantity").collect() == [(2, 1, 40, 4)]
     assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_groups_are_counted_by_sets_and_large_ones_apart(spark):
+    # Customers with one to four lines each, one with very many, and lines without a customer.
+    rows = [(i // 4, f"o{i % 7}", i % 3 or None, i) for i in range(6000)]
+    rows += [(-1, f"o{i}", i, None) for i in range(700)] + [(None, f"o{i % 50}", i % 9, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, a string, b int, v int")
+    out = measures_of_small_groups(df, "k", [F.sum("v").alias("total")], {"as": "a", "bs": "b"})
+    expected = df.groupBy("k").agg(F.sum("v"), F.count_distinct("a"), F.count_distinct("b"))
+    assert sorted(map(str, out.collect())) == sorted(map(str, expected.toDF("k", "total", "as", "bs").collect()))
+    nothing = measures_of_small_groups(df.limit(0), "k", [F.sum("v").alias("total")], {"as": "a"})
+    assert nothing.collect() == []

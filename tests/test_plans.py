@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
-from strata.plans import analytics, explore, gold, silver
+from strata.plans import analytics, explore, gold, reports, silver
 from strata.sources import Sources
 
 
@@ -83,3 +83,10 @@ def test_dense_keys_keep_rows_off_a_single_partition(spark):
             ]
             # The only single-partition step is the per-range offsets table, which is broadcast.
             assert any("BroadcastExchange" in a for a in ancestors)
+
+
+def test_customer_report_passes_on_one_row_per_customer(run):
+    fact = run.table("gold", "fact_sales")
+    plan = _plan(reports.report_customers(fact, run.table("gold", "dim_customers"), run.params.as_of))
+    assert "partial_collect_set(order_number" in plan
+    assert "partial_collect_set(product_key" in plan
