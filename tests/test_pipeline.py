@@ -197,3 +197,14 @@ def test_average_selling_price_rounds_the_exact_mean(spark):
                                         "sales_amount bigint, quantity int, price bigint")
     products = spark.createDataFrame([(1, "p", "c", "s", 1)], "product_key bigint, product_name string, category string, subcategory string, cost bigint")
     assert reports.report_products(fact, products, dt.date(2024, 7, 1)).first()["avg_selling_price"] == 0.4
+
+
+def test_stored_tables_take_little_space(spark, scratch):
+    lines = spark.range(20000).selectExpr("concat('order ', id) as number", "id % 7 as quantity")
+    wh = Warehouse(spark, f"{scratch}/space")
+    wh.overwrite(lines, "silver", "lines")
+    wh.append(lines, "silver", "lines", "more")
+    wh.overwrite_split(lines.withColumn("odd", F.col("quantity") % 2 == 1), "odd", "quality", "odd_lines", "even_lines")
+    tables = [wh.table("silver", "lines"), wh.table("quality", "odd_lines"), wh.table("quality", "even_lines")]
+    assert tables[0].count() == 40000
+    assert all(file.endswith(".zstd.parquet") for table in tables for file in table.inputFiles())
