@@ -19,7 +19,7 @@ from strata.functions import (
     trend_label,
     whole_months,
 )
-from strata.operators import left_join_lookup, rows_up_to
+from strata.operators import left_join_lookup, measures_of_small_groups, rows_up_to
 from strata.operators.joins import DEFAULT_BROADCAST_ROWS, frequent_keys
 from strata.sources.storage import ensure_checkpoint_dir
 
@@ -420,17 +420,13 @@ def customer_rfm(fact: DataFrame) -> DataFrame:
     no higher value, rounded up. Equal values score alike.
     """
     ensure_checkpoint_dir(fact.sparkSession)
-    rows = (
-        _dated(fact)
-        .filter(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_number").alias("total_orders"),
-            F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("total_sales"),
-        )
-        .checkpoint()
-    )
+    lines = _dated(fact).filter(F.col("customer_key").isNotNull())
+    measures = [
+        F.max("order_date").alias("last_order_date"),
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("total_sales"),
+    ]
+    rows = measures_of_small_groups(lines, "customer_key", measures, {"total_orders": "order_number"})
+    rows = rows.select("customer_key", "last_order_date", "total_orders", "total_sales").checkpoint()
     customers = rows.count()
     scores = {"recency_score": "last_order_date", "frequency_score": "total_orders", "monetary_score": "total_sales"}
     scored = rows

@@ -90,3 +90,11 @@ def test_customer_report_passes_on_one_row_per_customer(run):
     plan = _plan(reports.report_customers(fact, run.table("gold", "dim_customers"), run.params.as_of))
     assert "partial_collect_set(order_number" in plan
     assert "partial_collect_set(product_key" in plan
+
+
+def test_customer_scores_pass_on_one_row_per_customer(run, monkeypatch):
+    fact, plans = run.table("gold", "fact_sales"), []
+    checkpoint = type(fact).checkpoint
+    monkeypatch.setattr(type(fact), "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or checkpoint(df, eager))
+    analytics.customer_rfm(fact)
+    assert "partial_collect_set(order_number" in plans[0]
