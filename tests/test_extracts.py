@@ -12,6 +12,7 @@ from strata.sources import extracts
 
 def test_compressed_extract_reads_back_from_files_of_bounded_length(spark, scratch, monkeypatch):
     monkeypatch.setattr(extracts, "ROWS_PER_COMPRESSED_FILE", 2)
+    # Made up for the test: padding and an accented letter must survive.
     rows = [(f" C{i} ", "1990-01-01", "Fémale") for i in range(5)]
     path = tempfile.mkdtemp(dir=scratch) + "/erp_cust_az12.csv"
     written = spark.createDataFrame(rows, schemas.struct(schemas.RAW["erp_cust_az12"])).coalesce(1)
